@@ -13,7 +13,7 @@ shuffles only the rows in scope.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -139,11 +139,11 @@ class Marketplace:
     """The six raw tables, with typed views built on demand."""
 
     raw: dict[str, DataFrame]
-    _cache: dict = field(default_factory=dict, repr=False)
 
     @property
     def spark(self) -> SparkSession:
-        return next(iter(self.raw.values())).sparkSession
+        lazy = getattr(self.raw, "spark", None)
+        return lazy if lazy is not None else next(iter(self.raw.values())).sparkSession
 
     def orders(self, where: Column | None = None) -> DataFrame:
         """Typed orders, one per order_id, optionally filtered before collapsing."""

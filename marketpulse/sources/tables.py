@@ -60,14 +60,53 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one raw table from Parquet with its declared column order."""
-    df = spark.read.parquet(table_path(root, name))
-    return df.select(*RAW_SCHEMAS[name].fieldNames())
+    """Read one raw table from Parquet under its declared schema.
+
+    Declaring the schema skips footer inference, and the scan reads only the
+    columns and row groups that the plan needs.
+    """
+    return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(root, name))
+
+
+class LazyTables(dict):
+    """Raw tables of one folder, each read on first use."""
+
+    def __init__(self, spark: SparkSession, root: str, names=RAW_TABLES):
+        super().__init__()
+        self._spark = spark
+        self._root = root
+        self._names = tuple(names)
+
+    def __missing__(self, name: str) -> DataFrame:
+        if name not in self._names:
+            raise KeyError(name)
+        df = read_table(self._spark, self._root, name)
+        self[name] = df
+        return df
+
+    def __contains__(self, name) -> bool:
+        return name in self._names
+
+    def items(self):
+        return [(n, self[n]) for n in self._names]
+
+    def values(self):
+        return [self[n] for n in self._names]
+
+    def keys(self):
+        return list(self._names)
+
+    def __iter__(self):
+        return iter(self._names)
+
+    @property
+    def spark(self) -> SparkSession:
+        return self._spark
 
 
 def read_tables(spark: SparkSession, root: str, names=RAW_TABLES) -> dict[str, DataFrame]:
-    """Read several raw tables lazily; nothing is scanned until an action."""
-    return {name: read_table(spark, root, name) for name in names}
+    """The raw tables of `root`, each read when a plan first uses it."""
+    return LazyTables(spark, root, names)
 
 
 def stream_path(path: str) -> str:
