@@ -11,11 +11,8 @@ use a real classifier.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from marketpulse.functions.dates import ts_literal
 from marketpulse.operators.integrity import integrity_report
-from marketpulse.operators.merge import merge_into, read_keyed
 from marketpulse.operators.views import order_revenue as _order_revenue
 from marketpulse.operators.views import payment_summary
 from marketpulse.plans import alerts, analyses, approximate, baskets, geo, kpis, payments, reviews, sales
@@ -103,16 +100,6 @@ def referential_integrity_report(spark: SparkSession, root: str) -> DataFrame:
     return publish_and_read(spark, report, f"{run}/report")
 
 
-def upsert_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the full order export into a typed order table first built from
-    orders bought before 2018, and return the merged table."""
-    raw = t.read_table(spark, root, t.ORDERS)
-    path = f"{new_run_dir(spark, 'upsert_orders')}/orders"
-    merge_into(spark, path, typed_orders(raw, F.col("purchase_ts") < ts_literal("2018-01-01")), ["order_id"])
-    merge_into(spark, path, typed_orders(raw), ["order_id"])
-    return read_keyed(spark, path).select(*ORDER_COLUMNS)
-
-
 # Sales, payment, basket and review reports.
 
 def delivered_coverage(spark, root):
@@ -269,16 +256,6 @@ def sentiment_label_counts(spark, root):
     return sent.sentiment_label_counts(sent.review_sentiment_fact(t.read_table(spark, root, t.REVIEWS)))
 
 
-def upsert_sentiment_fact(spark, root):
-    """Build the fact from reviews created before 2018, merge the full export
-    into it and return the merged fact."""
-    raw = t.read_table(spark, root, t.REVIEWS)
-    path = f"{new_run_dir(spark, 'upsert_sentiment')}/fact"
-    sent.upsert_sentiment_fact(spark, path, sent.reviews_created_before(raw, "2018-01-01"))
-    sent.upsert_sentiment_fact(spark, path, raw)
-    return read_keyed(spark, path).select(*sent.FACT_COLUMNS)
-
-
 # Star schema and analyses.
 
 def order_fact(spark, root):

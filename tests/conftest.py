@@ -10,10 +10,10 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from pyspark import cloudpickle  # noqa: E402
+from pyspark import cloudpickle
 
-from marketpulse.session import build_session  # noqa: E402
-from tests import backends  # noqa: E402
+from marketpulse.session import build_session
+from tests import backends
 
 # Test models travel to the Python workers by value.
 cloudpickle.register_pickle_by_value(backends)
