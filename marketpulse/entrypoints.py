@@ -38,9 +38,9 @@ def _m(spark: SparkSession, root: str):
     return load_marketplace(spark, root)
 
 
-def _fact(spark: SparkSession, root: str) -> DataFrame:
+def _fact(spark: SparkSession, root: str, geography: bool = True) -> DataFrame:
     m = _m(spark, root)
-    return _order_fact(m, sent.review_sentiment_fact(m.raw_reviews))
+    return _order_fact(m, sent.review_sentiment_fact(m.raw_reviews), geography)
 
 
 # Ingest: typed tables, written under the run folder.
@@ -271,17 +271,17 @@ def sentiment_by_delivery(spark, root):
 
 def sentiment_by_payment_type(spark, root):
     """Review measures per payment type."""
-    return analyses.sentiment_by_payment_type(_fact(spark, root))
+    return analyses.sentiment_by_payment_type(_fact(spark, root, geography=False))
 
 
 def sentiment_by_installments(spark, root):
     """Review measures per installment band."""
-    return analyses.sentiment_by_installments(_fact(spark, root))
+    return analyses.sentiment_by_installments(_fact(spark, root, geography=False))
 
 
 def delay_rating_impact(spark, root):
     """Score below and above 20 days of delay."""
-    return analyses.delay_rating_impact(_fact(spark, root))
+    return analyses.delay_rating_impact(_fact(spark, root, geography=False))
 
 
 def regional_risk_rank_states(spark, root):
@@ -296,12 +296,12 @@ def regional_risk_rank_cities(spark, root):
 
 def price_score_trend(spark, root):
     """Mean price beside score and negative share per month."""
-    return analyses.price_score_trend(_fact(spark, root))
+    return analyses.price_score_trend(_fact(spark, root, geography=False))
 
 
 def monthly_kpi_panel(spark, root):
     """Core KPIs per purchase month."""
-    return analyses.monthly_kpi_panel(_fact(spark, root))
+    return analyses.monthly_kpi_panel(_fact(spark, root, geography=False))
 
 
 def state_scorecard(spark, root):
@@ -311,12 +311,12 @@ def state_scorecard(spark, root):
 
 def carrier_scorecard(spark, root):
     """One row per carrier with timing and score."""
-    return analyses.carrier_scorecard(_fact(spark, root))
+    return analyses.carrier_scorecard(_fact(spark, root, geography=False))
 
 
 def sentiment_by_delay_bin(spark, root):
     """Score and text sentiment per delay bin."""
-    return analyses.sentiment_by_delay_bin(_fact(spark, root))
+    return analyses.sentiment_by_delay_bin(_fact(spark, root, geography=False))
 
 
 # Alerts.
@@ -333,7 +333,7 @@ def alert_score_drop(spark, root):
 
 def alert_price_sentiment(spark, root):
     """Months where price and negative share both rose."""
-    return alerts.alert_price_sentiment(_fact(spark, root))
+    return alerts.alert_price_sentiment(_fact(spark, root, geography=False))
 
 
 def alert_region_hotspot_states(spark, root):

@@ -51,11 +51,16 @@ def sentiment_rollup(sentiment_fact: DataFrame) -> DataFrame:
     )
 
 
-def order_fact(m: Marketplace, sentiment_fact: DataFrame) -> DataFrame:
+def order_fact(m: Marketplace, sentiment_fact: DataFrame, geography: bool = True) -> DataFrame:
     """Build the order fact from the typed tables and the sentiment fact.
 
     Item and payment measures are NULL for an order without such rows;
     review and label counts are 0 for an order without reviews.
+
+    With `geography=False` the customer join is skipped and uf and city are
+    NULL. Analyses that never slice by region use this form: the optimizer
+    cannot drop a left join to the customer dimension on its own, and that
+    join would re-shuffle the whole fact by customer_id.
     """
     orders = m.orders().select(
         "order_id", "customer_id", "order_status", "purchase_ts", "carrier", "delay_days", "on_time"
@@ -65,8 +70,11 @@ def order_fact(m: Marketplace, sentiment_fact: DataFrame) -> DataFrame:
         .join(payment_summary(m.payments), "order_id", "left")
         .join(review_rollup(m), "order_id", "left")
         .join(sentiment_rollup(sentiment_fact), "order_id", "left")
-        .join(m.customers.select("customer_id", "uf", "city"), "customer_id", "left")
     )
+    if geography:
+        fact = fact.join(m.customers.select("customer_id", "uf", "city"), "customer_id", "left")
+    else:
+        fact = fact.withColumns({"uf": F.lit(None).cast("string"), "city": F.lit(None).cast("string")})
     fact = fact.withColumns({c: F.coalesce(F.col(c), F.lit(0).cast("long")) for c in COUNT_COLUMNS})
     return fact.select(*FACT_COLUMNS)
 
