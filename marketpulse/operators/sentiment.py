@@ -63,15 +63,12 @@ def score_sentiment(
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = build_cached(model_factory)
-        limit = getattr(model, "max_chars", None)
         for pdf in batches:
             texts = pdf[text_col].tolist()
             labels: list = []
             scores: list = []
             for start in range(0, len(texts), batch_size):
                 chunk = texts[start:start + batch_size]
-                if limit:
-                    chunk = [t[:limit] for t in chunk]
                 for label, score in model.predict(chunk):
                     labels.append(label)
                     scores.append(float(score))
