@@ -207,6 +207,11 @@ def score_by_delay_bin(spark, root):
     return reviews.score_by_delay_bin(_m(spark, root))
 
 
+def review_response_time(spark, root):
+    """Hours from review creation to the shop's answer, per month."""
+    return reviews.review_response_time(_m(spark, root))
+
+
 def delay_score_correlation(spark, root):
     """Pearson correlation of delay and score."""
     return reviews.delay_score_correlation(_m(spark, root))

@@ -1,5 +1,5 @@
-"""Review-score reports: monthly means, the worst month, delay bins and the
-delay-score correlation.
+"""Review-score reports: monthly means, the worst month, delay bins, the
+delay-score correlation and the shop's response time to reviews.
 
 Reviews join orders on order_id and keep review grain: an order with two
 reviews counts twice. The SQL reports' integer mean truncates toward zero
@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketpulse.functions.dates import DELAY_EDGES, delay_bin, delay_bin_order, month_end
-from marketpulse.functions.numeric import mean_of_counts, truncated_mean
+from marketpulse.functions.numeric import exact_ratio, mean_of_counts, pct, truncated_mean
+from marketpulse.functions.text import parse_date, parse_timestamp_ntz
 from marketpulse.plans.reference_sql import rdiv, tdiv, with_typed
 from marketpulse.sources.ingest import Marketplace
 
@@ -186,3 +187,58 @@ SELECT n, mean_delay, mean_score,
                  / sqrt(CAST(n * sxx - sx * sx AS DOUBLE) * CAST(n * syy - sy * sy AS DOUBLE)) END AS pearson_r
 FROM s
 """)
+
+
+def review_response_time(m: Marketplace, within_hours: int = 48) -> DataFrame:
+    """Per month of review creation: reviews, answered reviews, the mean hours
+    from the review's creation date (midnight) to the shop's answer, and the
+    share of reviews answered within `within_hours`.
+
+    Copies of a review count once. A review whose creation date does not
+    parse has no month and is left out; an answer timestamp that does not
+    parse counts as unanswered. All measures come from per-month sums and
+    counts, so the month groups are reduced map-side before the shuffle.
+    """
+    r = m.raw_reviews.select(
+        "review_id", "order_id", "review_creation_date", "review_answer_timestamp"
+    ).dropDuplicates(["review_id", "order_id"])
+    created = parse_date(F.col("review_creation_date"))
+    answered = parse_timestamp_ntz(F.col("review_answer_timestamp"))
+    seconds = F.timestamp_diff("SECOND", created.cast("timestamp_ntz"), answered)
+    rows = r.select(month_end(created).alias("month_end"), seconds.alias("secs")).filter(
+        F.col("month_end").isNotNull()
+    )
+    g = rows.groupBy("month_end").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count("secs").alias("answered"),
+        F.sum("secs").alias("secs"),
+        F.count_if(F.col("secs") <= within_hours * 3600).alias("fast"),
+    )
+    return g.select(
+        "month_end",
+        "reviews",
+        "answered",
+        exact_ratio(F.col("secs"), F.col("answered") * 3600, dtype="decimal(9,2)").alias("avg_response_hours"),
+        pct(F.col("fast"), F.col("reviews")).alias(f"pct_answered_within_{within_hours}h"),
+    ).orderBy("month_end")
+
+
+REVIEW_RESPONSE_TIME_SQL = f"""
+WITH r AS (
+  SELECT
+    CASE WHEN regexp_full_match(review_creation_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+         THEN TRY_CAST(review_creation_date AS DATE) END AS created,
+    CASE WHEN regexp_full_match(review_answer_timestamp, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+         THEN TRY_CAST(review_answer_timestamp AS TIMESTAMP) END AS answered
+  FROM (SELECT DISTINCT ON (review_id, order_id) * FROM order_reviews)
+),
+s AS (
+  SELECT CAST(last_day(created) AS DATE) AS month_end,
+         date_diff('second', CAST(created AS TIMESTAMP), answered) AS secs
+  FROM r WHERE created IS NOT NULL
+)
+SELECT month_end, count(*) AS reviews, count(secs) AS answered,
+       {rdiv('sum(secs)', 'count(secs) * 3600', dtype='DECIMAL(9,2)')} AS avg_response_hours,
+       {rdiv('count(*) FILTER (WHERE secs <= 172800)', 'count(*)', mult=100)} AS pct_answered_within_48h
+FROM s GROUP BY month_end ORDER BY month_end
+"""
