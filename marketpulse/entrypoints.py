@@ -187,6 +187,11 @@ def geo_breakdown_payment_city(spark, root):
     return geo.geo_breakdown_payment_city(_m(spark, root))
 
 
+def freight_share_by_state(spark, root):
+    """Freight share of delivered revenue per state."""
+    return geo.freight_share_by_state(_m(spark, root))
+
+
 def monthly_review_score(spark, root):
     """Truncated integer mean score per purchase month."""
     return reviews.monthly_review_score(_m(spark, root))

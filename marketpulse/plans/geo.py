@@ -1,4 +1,4 @@
-"""Regional sales reports: top states and state or city breakdowns.
+"""Regional sales reports: top states, state or city breakdowns and freight share.
 
 Orders are summed per customer before the join to the customer dimension,
 so the join input is at most one row per customer and a customer with very
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketpulse.functions.dates import REPORT_YEARS, in_range
-from marketpulse.functions.numeric import money_pct, to_money
+from marketpulse.functions.numeric import money_mean, money_pct, to_money
 from marketpulse.operators.views import order_revenue, payment_summary
 from marketpulse.plans.reference_sql import rdiv, with_typed
 from marketpulse.sources.ingest import Marketplace
@@ -148,3 +148,67 @@ SELECT primary_payment_type, uf, city, sales_brl, orders,
        {rdiv('sales_brl', 'sum(sales_brl) OVER (PARTITION BY primary_payment_type)', mult=100, num_scale=2, den_scale=2)} AS pct_of_type
 FROM s
 """)
+
+
+def freight_share_by_state(m: Marketplace) -> DataFrame:
+    """Freight as a share of delivered revenue per customer state.
+
+    Scope is delivered orders with item rows. revenue_brl sums price plus
+    freight over items that have both; freight_brl sums the freight of those
+    same items, so the share compares like with like. Items are rolled up per
+    order and orders per customer before the customer join, as in the other
+    regional reports. Largest revenue first.
+    """
+    both = F.col("price").isNotNull() & F.col("freight_value").isNotNull()
+    per_order = m.items.groupBy("order_id").agg(
+        F.sum(F.col("price") + F.col("freight_value")).alias("revenue"),
+        F.sum(F.when(both, F.col("freight_value"))).alias("freight"),
+    )
+    o = m.delivered().select("order_id", "customer_id")
+    per_customer = (
+        o.join(per_order, "order_id")
+        .groupBy("customer_id")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.sum("revenue").alias("revenue"),
+            F.sum("freight").alias("freight"),
+        )
+    )
+    states = (
+        per_customer.join(m.customers.select("customer_id", "uf"), "customer_id")
+        .groupBy("uf")
+        .agg(
+            F.sum("orders").cast("long").alias("orders"),
+            to_money(F.sum("revenue")).alias("revenue_brl"),
+            to_money(F.sum("freight")).alias("freight_brl"),
+        )
+    )
+    return states.select(
+        "uf",
+        "orders",
+        "revenue_brl",
+        "freight_brl",
+        money_pct(F.col("freight_brl"), F.col("revenue_brl")).alias("pct_freight"),
+        money_mean(F.col("freight_brl"), F.col("orders")).alias("avg_freight_per_order"),
+    ).orderBy(F.col("revenue_brl").desc_nulls_last(), F.col("uf").asc_nulls_last())
+
+
+FREIGHT_SHARE_BY_STATE_SQL = with_typed(f"""
+, f AS (
+  SELECT order_id, sum(price + freight_value) AS rev,
+         sum(CASE WHEN price IS NOT NULL AND freight_value IS NOT NULL THEN freight_value END) AS fr
+  FROM i GROUP BY order_id
+),
+s AS (
+  SELECT c.uf, count(*) AS orders,
+         CAST(sum(f.rev) AS DECIMAL(18,2)) AS revenue_brl,
+         CAST(sum(f.fr) AS DECIMAL(18,2)) AS freight_brl
+  FROM o JOIN f USING (order_id) JOIN c USING (customer_id)
+  WHERE o.order_status = 'delivered'
+  GROUP BY c.uf
+)
+SELECT uf, orders, revenue_brl, freight_brl,
+       {rdiv('freight_brl', 'revenue_brl', mult=100, num_scale=2, den_scale=2)} AS pct_freight,
+       {rdiv('freight_brl', 'orders', num_scale=2, dtype='DECIMAL(18,2)')} AS avg_freight_per_order
+FROM s ORDER BY revenue_brl DESC NULLS LAST, uf ASC NULLS LAST
+""")
