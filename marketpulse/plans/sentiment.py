@@ -11,6 +11,7 @@ reviews whose text changed.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -32,7 +33,7 @@ from marketpulse.operators.sentiment import (
 )
 from marketpulse.sources.csv import write_csv
 from marketpulse.sources.ingest import REVIEW_KEYS
-from marketpulse.sources.store import checkpointed
+from marketpulse.sources.store import checkpointed, remove_own_dir
 
 FACT_COLUMNS = (
     "review_id", "order_id", "review_score", "review_comment_message", "review_creation_date",
@@ -115,11 +116,17 @@ def publish_review_sentiment(
     if path_exists(spark, fact_path):
         done = spark.read.parquet(fact_path).select(*REVIEW_KEYS)
         cleaned = cleaned.join(done, list(REVIEW_KEYS), "left_anti")
-    chunk = F.pmod(F.xxhash64(*REVIEW_KEYS), F.lit(chunks))
-    todo = checkpointed(cleaned.withColumn("_chunk", chunk))
+    # The reviews still to score are staged once, partitioned by chunk, so
+    # each chunk's commit reads only its own partition of the staged text.
+    todo_path = f"{out_dir}/_todo/{uuid.uuid4().hex}"
+    chunk = F.pmod(F.xxhash64(*REVIEW_KEYS), F.lit(chunks)).cast("int")
+    staged = cleaned.withColumn("_chunk", chunk)
+    staged.write.partitionBy("_chunk").parquet(todo_path)
+    todo = spark.read.schema(staged.schema).parquet(todo_path)
     for c in range(chunks):
         part = todo.filter(F.col("_chunk") == c).drop("_chunk")
         label_reviews(part, model_factory, batch_size, calls).write.mode("append").parquet(fact_path)
+    remove_own_dir(spark, todo_path)
     fact = spark.read.parquet(fact_path).select(*FACT_COLUMNS)
     write_csv(fact, f"{out_dir}/fact_csv")
     sentiment_label_counts(fact).write.mode("overwrite").parquet(f"{out_dir}/label_counts")

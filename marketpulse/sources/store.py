@@ -62,3 +62,15 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """Materialize a DataFrame in the shared folder and cut its lineage."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def remove_own_dir(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder that the calling job created in the same run.
+
+    Only for folders a job made itself under its own run folder; never for a
+    path that came from an argument, a setting or the data.
+    """
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hadoop_path, True)
