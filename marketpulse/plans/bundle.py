@@ -60,7 +60,7 @@ def run_report_bundle(spark: SparkSession, m: Marketplace, out_dir: str, reports
     listing = None
     for name, report in reports:
         path = f"{out_dir}/reports/{name}"
-        report(staged).coalesce(1).write.mode("overwrite").parquet(path)
+        report(staged).write.mode("overwrite").parquet(path)
         row = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("report"), F.lit(path).alias("path"), "rows"
         )
