@@ -94,3 +94,30 @@ def integrity_report(spark: SparkSession, m: Marketplace, quarantine_dir: str,
     for r in rows[1:]:
         out = out.unionByName(r)
     return out
+
+
+def _copy_collapsed_sql(table: str) -> str:
+    keys = COPY_KEYS.get(table)
+    if not keys:
+        return table
+    return f"(SELECT DISTINCT ON ({', '.join(keys)}) * FROM {table})"
+
+
+def _integrity_sql(relationships) -> str:
+    parts = []
+    for rel in relationships:
+        col = rel.child_column
+        parts.append(f"""
+SELECT '{rel.child_table}' AS child_table, '{col}' AS child_column, '{rel.parent_table}' AS parent_table,
+       count(*) AS rows_checked,
+       count(*) FILTER (WHERE k._key IS NULL) AS orphan_rows,
+       count(DISTINCT c.{col}) FILTER (WHERE k._key IS NULL) AS orphan_keys
+FROM {_copy_collapsed_sql(rel.child_table)} c
+LEFT JOIN (SELECT DISTINCT {rel.parent_column} AS _key FROM {rel.parent_table}
+           WHERE {rel.parent_column} IS NOT NULL) k
+  ON c.{col} = k._key""")
+    return "\nUNION ALL".join(parts)
+
+
+# DuckDB SQL over the raw tables that states the integrity report's counts.
+REFERENTIAL_INTEGRITY_REPORT_SQL = _integrity_sql(RELATIONSHIPS)
