@@ -58,3 +58,18 @@ def item_stats(items: DataFrame) -> DataFrame:
 def item_counts(items: DataFrame) -> DataFrame:
     """Number of item rows per order."""
     return items.groupBy("order_id").agg(F.count(F.lit(1)).alias("item_count"))
+
+
+# DuckDB SQL over the raw tables that states the two order-grain roll-ups.
+ORDER_REVENUE_SQL = """
+SELECT order_id, CAST(sum(price + freight_value) AS DECIMAL(18,2)) AS revenue_brl
+FROM order_items GROUP BY order_id
+"""
+
+PAYMENT_SUMMARY_SQL = """
+SELECT order_id,
+  arg_min(payment_type, (payment_value IS NULL, -payment_value, payment_sequential, payment_type)) AS primary_payment_type,
+  max(payment_installments) AS max_installments
+FROM (SELECT DISTINCT ON (order_id, payment_sequential) * FROM order_payments)
+GROUP BY order_id
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from marketpulse.functions.dates import DELAY_EDGES, delay_bin, delay_bin_order, month_end
 from marketpulse.functions.numeric import double_ratio, exact_ratio, mean_of_counts, money_mean, money_pct, pct, to_money
+from marketpulse.plans.reference_sql import rdiv, with_typed
 
 # Installment bands: upper bounds (exclusive) and labels; the last is open.
 INSTALLMENT_EDGES = (2, 4, 7)
@@ -334,3 +335,59 @@ def sentiment_by_delay_bin(fact: DataFrame, edges=DELAY_EDGES) -> DataFrame:
         pct_negative().alias("pct_negative"),
         "bin_pos",
     ).orderBy("bin_pos").drop("bin_pos")
+
+
+# The order fact without sentiment columns, as SQL common table expressions.
+_FACT_CTES = """
+, rs AS (SELECT order_id, sum(score) AS score_sum, count(score) AS score_count FROM r GROUP BY order_id),
+f AS (
+  SELECT o.*, rev.revenue_brl, ps.primary_payment_type,
+         rs.score_sum, coalesce(rs.score_count, 0) AS score_count
+  FROM o LEFT JOIN rev USING (order_id) LEFT JOIN ps USING (order_id) LEFT JOIN rs USING (order_id)
+)
+"""
+
+_D = "order_status = 'delivered'"
+
+MONTHLY_KPI_PANEL_SQL = with_typed(_FACT_CTES + f"""
+SELECT month_end,
+  count(*) FILTER (WHERE {_D}) AS delivered_orders,
+  CAST(sum(revenue_brl) FILTER (WHERE {_D}) AS DECIMAL(18,2)) AS sales_brl,
+  {rdiv(f'sum(revenue_brl) FILTER (WHERE {_D})', f'count(revenue_brl) FILTER (WHERE {_D})',
+        num_scale=2, dtype='DECIMAL(18,2)')} AS aov_brl,
+  {rdiv(f'count(*) FILTER (WHERE {_D} AND on_time)', f'count(on_time) FILTER (WHERE {_D})', mult=100)} AS pct_on_time,
+  {rdiv(f'sum(delay_days) FILTER (WHERE {_D})', f'count(delay_days) FILTER (WHERE {_D})',
+        dtype='DECIMAL(9,2)')} AS avg_delay_days,
+  {rdiv(f"count(*) FILTER (WHERE {_D} AND primary_payment_type = 'credit_card')",
+        f'count(primary_payment_type) FILTER (WHERE {_D})', mult=100)} AS pct_credit_card,
+  {rdiv('sum(score_sum)', 'sum(score_count)', dtype='DECIMAL(4,2)')} AS avg_review_score
+FROM f GROUP BY month_end ORDER BY month_end
+""")
+
+CARRIER_SCORECARD_SQL = with_typed(_FACT_CTES + f"""
+SELECT carrier, count(*) AS orders,
+  {rdiv('sum(delay_days)', 'count(delay_days)', dtype='DECIMAL(9,2)')} AS avg_delay_days,
+  {rdiv('count(*) FILTER (WHERE on_time)', 'count(on_time)', mult=100)} AS pct_on_time,
+  {rdiv('count(*) FILTER (WHERE delay_days >= 20)', 'count(delay_days)', mult=100)} AS pct_tail,
+  {rdiv('sum(score_sum)', 'sum(score_count)', dtype='DECIMAL(4,2)')} AS avg_score
+FROM f WHERE {_D}
+GROUP BY carrier ORDER BY orders DESC, carrier ASC NULLS LAST
+""")
+
+DELAY_RATING_IMPACT_SQL = with_typed(_FACT_CTES + f"""
+, g AS (
+  SELECT count(*) FILTER (WHERE delay_days < 20) AS ob,
+         sum(score_count) FILTER (WHERE delay_days < 20) AS nb,
+         sum(score_sum) FILTER (WHERE delay_days < 20) AS sb,
+         count(*) FILTER (WHERE delay_days >= 20) AS oa,
+         sum(score_count) FILTER (WHERE delay_days >= 20) AS na,
+         sum(score_sum) FILTER (WHERE delay_days >= 20) AS sa
+  FROM f WHERE {_D} AND delay_days IS NOT NULL
+)
+SELECT ob AS orders_below, coalesce(nb, 0) AS scores_below,
+       {rdiv('sb', 'nb', dtype='DECIMAL(4,2)')} AS avg_score_below,
+       oa AS orders_above, coalesce(na, 0) AS scores_above,
+       {rdiv('sa', 'na', dtype='DECIMAL(4,2)')} AS avg_score_above,
+       CASE WHEN nb <> 0 AND na <> 0 THEN {rdiv('sb * na - sa * nb', 'nb * na', dtype='DECIMAL(4,2)')} END AS score_drop
+FROM g
+""")

@@ -194,3 +194,36 @@ def marketplace_from(frames: dict[str, DataFrame]) -> Marketplace:
     if missing:
         raise ValueError(f"missing raw tables: {missing}")
     return Marketplace(dict(frames))
+
+
+# DuckDB SQL over the raw tables that states each typed table.
+TYPED_ORDERS_SQL = """
+SELECT DISTINCT ON (order_id)
+  order_id, customer_id, lower(rtrim(order_status)) AS order_status,
+  purchase_ts, delivered_ts, estimated_ts, carrier,
+  CAST(date_diff('day', CAST(purchase_ts AS DATE), CAST(delivered_ts AS DATE)) AS INTEGER) AS delay_days,
+  CAST(delivered_ts AS DATE) <= CAST(estimated_ts AS DATE) AS on_time
+FROM shop_orders
+"""
+
+TYPED_ITEMS_SQL = """
+SELECT order_id, order_item_id, product_id, price, freight_value, shipping_limit_ts,
+       price + freight_value AS item_total
+FROM order_items
+"""
+
+TYPED_PAYMENTS_SQL = """
+SELECT DISTINCT ON (order_id, payment_sequential)
+  order_id, payment_sequential, payment_type, payment_installments, payment_value
+FROM order_payments
+"""
+
+TYPED_PRODUCTS_SQL = """
+SELECT product_id, product_category_name, product_weight_g FROM shop_products
+"""
+
+TYPED_CUSTOMERS_SQL = """
+SELECT customer_id, upper(rtrim(customer_uf)) AS uf, lower(rtrim(customer_city)) AS city,
+       customer_zip_prefix AS zip_prefix
+FROM shop_customers
+"""

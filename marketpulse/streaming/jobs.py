@@ -178,6 +178,7 @@ def delay_tail_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 __all__ = [
+    "DAILY_REVIEW_SCORE_SQL",
     "daily_score_table",
     "delay_tail_table",
     "read_stream",
@@ -187,3 +188,19 @@ __all__ = [
     "stream_review_sentiment",
     "stream_sentiment_counts",
 ]
+
+
+# DuckDB SQL over the raw review table that states the final daily score
+# table: the batch aggregation that the stream must end up equal to.
+DAILY_REVIEW_SCORE_SQL = """
+WITH r AS (SELECT DISTINCT ON (review_id, order_id) * FROM order_reviews),
+s AS (
+  SELECT CASE WHEN regexp_full_match(review_creation_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN TRY_CAST(review_creation_date AS DATE) END AS day,
+         CASE WHEN regexp_full_match(trim(review_score), '[+-]?[0-9]+')
+              THEN TRY_CAST(trim(review_score) AS INTEGER) END AS score
+  FROM r
+)
+SELECT day, count(*) AS reviews, count(score) AS scores, avg(score) AS avg_score
+FROM s WHERE day IS NOT NULL GROUP BY day ORDER BY day
+"""
