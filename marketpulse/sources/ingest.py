@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from marketpulse.functions.dates import day_count
 from marketpulse.functions.text import (
+    NA_TOKENS,
     null_if_na_token,
     parse_date,
     parse_int_score,
@@ -227,3 +228,18 @@ SELECT customer_id, upper(rtrim(customer_uf)) AS uf, lower(rtrim(customer_city))
        customer_zip_prefix AS zip_prefix
 FROM shop_customers
 """
+
+_NA_LIST = ", ".join(f"'{token}'" for token in NA_TOKENS)
+
+TYPED_REVIEWS_SQL = f"""
+SELECT review_id, order_id,
+  CASE WHEN regexp_full_match(trim(review_score), '[+-]?[0-9]+')
+       THEN TRY_CAST(trim(review_score) AS INTEGER) END AS review_score,
+  CASE WHEN review_comment_title NOT IN ({_NA_LIST}) THEN review_comment_title END AS review_comment_title,
+  CASE WHEN review_comment_message NOT IN ({_NA_LIST}) THEN review_comment_message END AS review_comment_message,
+  CASE WHEN regexp_full_match(review_creation_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+       THEN TRY_CAST(review_creation_date AS DATE) END AS review_creation_date,
+  CASE WHEN regexp_full_match(review_answer_timestamp, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+       THEN TRY_CAST(review_answer_timestamp AS TIMESTAMP) END AS review_answer_timestamp
+FROM (SELECT DISTINCT ON (review_id, order_id) * FROM order_reviews)
+"""

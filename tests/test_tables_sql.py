@@ -22,6 +22,7 @@ TYPED = [
     (t.PAYMENTS, ingest.typed_payments, ingest.TYPED_PAYMENTS_SQL),
     (t.PRODUCTS, ingest.typed_products, ingest.TYPED_PRODUCTS_SQL),
     (t.CUSTOMERS, ingest.typed_customers, ingest.TYPED_CUSTOMERS_SQL),
+    (t.REVIEWS, ingest.typed_reviews, ingest.TYPED_REVIEWS_SQL),
     (t.ITEMS, views.order_revenue, views.ORDER_REVENUE_SQL),
     (t.PAYMENTS, lambda raw: views.payment_summary(ingest.typed_payments(raw)), views.PAYMENT_SUMMARY_SQL),
 ]
