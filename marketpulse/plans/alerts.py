@@ -85,10 +85,10 @@ def alert_score_drop(m: Marketplace, drop: float = 0.3, current_days: int = 7,
         F.sum("s").over(base).alias("bs"),
     )
     # drop <= baseline - recent, as a fraction: num/den with den > 0.
-    tenths = int(round(drop * 1000))
+    thousandths = int(round(drop * 1000))
     rs, rn, bs, bn = (F.col(c).cast(_WIDE) for c in ("rs", "rn", "bs", "bn"))
     lhs = (bs * rn - rs * bn) * F.lit(1000)
-    rhs = F.lit(tenths) * bn * rn
+    rhs = F.lit(thousandths) * bn * rn
     flag = F.coalesce((bn > 0) & (rn > 0) & (lhs >= rhs), F.lit(False))
     recent_avg = double_ratio(F.col("rs"), F.col("rn"))
     base_avg = double_ratio(F.col("bs"), F.col("bn"))
