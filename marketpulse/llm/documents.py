@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketpulse.sources.shipping import ship_package
 from marketpulse.sources.store import new_run_dir, publish_and_read
 
 
@@ -17,6 +21,16 @@ def staged(df: DataFrame, job: str) -> DataFrame:
     return publish_and_read(df.sparkSession, df, new_run_dir(df.sparkSession, job))
 
 
-def remainder_of_id(doc_id: str, divisor: int):
+def remainder_of_id(doc_id: str, divisor: int) -> Column:
     """crc32 of the id written as text, modulo `divisor`: a split that never changes."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % divisor
+
+
+def map_batches(df: DataFrame, step: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+    """`df` with each Arrow batch replaced by what `step` makes of it."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield step(batch)
+
+    ship_package(df.sparkSession)
+    return df.mapInArrow(run, schema)
