@@ -7,6 +7,7 @@ is sent once for each chunk.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketpulse.llm.documents import staged
 from marketpulse.sources.shipping import ship_package
+from marketpulse.sources.store import new_run_dir
 
 #: Bytes of documents in a chunk; a larger document makes a chunk of its own.
 CHUNK_BYTES = 8 << 20
@@ -24,7 +25,10 @@ BUCKETS_PER_PARTITION = 4
 
 
 def pack(docs: DataFrame, job: str) -> DataFrame:
-    """All rows of `docs` in chunks, stored: `chunk`, a unique number, and `rows`."""
+    """All rows of `docs` in chunks, stored: `chunk`, a unique number, and `rows`.
+
+    The files are bucketed by chunk, so that joins on it never shuffle the documents.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def packed(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
             sink = pa.BufferOutputStream()
@@ -49,8 +53,21 @@ def pack(docs: DataFrame, job: str) -> DataFrame:
         if held:
             yield packed(held)
 
-    ship_package(docs.sparkSession)
-    return staged(docs.mapInArrow(run, "rows binary").withColumn("chunk", F.monotonically_increasing_id()), job)
+    spark, name = docs.sparkSession, f"{job}_{uuid.uuid4().hex}"
+    ship_package(spark)
+    chunks = docs.mapInArrow(run, "rows binary").withColumn("chunk", F.monotonically_increasing_id())
+    count = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    chunks.write.bucketBy(count, "chunk").option("path", new_run_dir(spark, job)).saveAsTable(name)
+    stored = spark.table(name).select("chunk", "rows")
+    spark.sql(f"DROP TABLE {name}")  # only the name: the files stay, and so does what was read of their layout
+    return stored
+
+
+def with_answers(chunks: DataFrame, answers: DataFrame, *columns: str) -> DataFrame:
+    """`chunks` with `found`, an array of the rows that `answers` has for each."""
+    found = answers.groupBy("chunk").agg(F.collect_list(F.struct(*columns)).alias("found"))
+    return chunks.join(found, "chunk", "left").withColumn(
+        "found", F.coalesce("found", F.array().cast(found.schema["found"].dataType)))
 
 
 def unpack(rows: pa.Scalar) -> pa.Table:

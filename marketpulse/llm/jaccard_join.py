@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketpulse.llm.chunks import bucket_edges, buckets, pack, unpack
+from marketpulse.llm.chunks import bucket_edges, buckets, pack, unpack, with_answers
 from marketpulse.llm.components import components
 from marketpulse.llm.documents import read_documents, staged
 from marketpulse.llm.words import run_hashes, text_blocks, word_hashes
@@ -141,8 +141,7 @@ def _sets(chunks: DataFrame, answers: DataFrame, id_type: str) -> DataFrame:
                         ("listed", pa.list_(pa.int64())), ("home", pa.int64())))
                 ], ["doc_id", "n", "set_id", "shingles", "listed", "home"])
 
-    found = answers.groupBy("chunk").agg(F.collect_list(F.struct("bucket", "totals")).alias("found"))
-    return chunks.join(found, "chunk", "left").select("rows", F.coalesce("found", F.array().cast(found.schema["found"].dataType))).mapInArrow(
+    return with_answers(chunks, answers, "bucket", "totals").select("rows", "found").mapInArrow(
         run, f"doc_id {id_type}, n long, set_id binary, shingles binary, listed array<long>, home long")
 
 

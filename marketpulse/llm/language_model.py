@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketpulse.llm.chunks import bucket_edges, buckets, pack, unpack
+from marketpulse.llm.chunks import bucket_edges, buckets, pack, unpack, with_answers
 from marketpulse.llm.documents import read_documents, remainder_of_id, staged
 from marketpulse.llm.words import mix, text_blocks, word_hashes
 
@@ -142,8 +142,7 @@ def score_texts(docs: DataFrame, learn: F.Column | None = None, strength: float
                     "train_tokens": np.full(len(table), n_tokens), "base_score": total(np.log10(alone)), "score": total(weights),
                 })
 
-    found = answers.groupBy("chunk").agg(F.collect_list(F.struct("pairs", "bucket", "totals")).alias("found"))
-    return chunks.join(found, "chunk").select("rows", "found").mapInArrow(
+    return with_answers(chunks, answers, "pairs", "bucket", "totals").select("rows", "found").mapInArrow(
         run, f"doc_id {kind.simpleString()}, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
