@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from marketpulse.llm.documents import read_documents
+from marketpulse.llm.documents import own_columns, read_documents
 
 #: Word positions that count, for each mask. All masks use the first two words.
 MASKS = ((0, 1, 3, 4, 6, 7), (0, 1, 2, 5, 6), (0, 1, 2, 3, 4))
@@ -115,7 +115,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that contain no benchmark item, with their columns unchanged."""
-    return docs.join(find_leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(find_leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(own_columns(docs))
 
 
 def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,6 +21,11 @@ def staged(df: DataFrame, job: str) -> DataFrame:
     return publish_and_read(df.sparkSession, df, new_run_dir(df.sparkSession, job))
 
 
+def own_columns(docs: DataFrame) -> list[Column]:
+    """All columns of `docs`, whatever characters their names have."""
+    return [F.col("`" + name.replace("`", "``") + "`") for name in docs.columns]
+
+
 def remainder_of_id(doc_id: str, divisor: int) -> Column:
     """crc32 of the id written as text, modulo `divisor`: a split that never changes."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % divisor

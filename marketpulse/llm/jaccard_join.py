@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from marketpulse.llm.chunks import bucket_edges, buckets, pack, unpack, with_answers
 from marketpulse.llm.components import components
-from marketpulse.llm.documents import read_documents, staged
+from marketpulse.llm.documents import own_columns, read_documents, staged
 from marketpulse.llm.words import run_hashes, text_blocks, word_hashes
 from marketpulse.sources.shipping import ship_package
 
@@ -246,9 +246,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents with the smallest doc_id of their group of near-duplicates, with their columns unchanged."""
-    kept = near_duplicates(docs).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """The documents with the smallest doc_id of their group of near-duplicates, with their columns unchanged.
+
+    Documents without words stay, and so do rows without a doc_id.
+    """
+    others = near_duplicates(docs).filter("doc_id <> component_id").select("doc_id").distinct()
+    return docs.join(others, "doc_id", "left_anti").select(own_columns(docs))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

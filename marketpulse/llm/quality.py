@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketpulse.llm.documents import read_documents
+from marketpulse.llm.documents import own_columns, read_documents
 
 #: Rows at most on which costs and rejections are estimated.
 SAMPLE_ROWS = 2000
@@ -133,7 +133,7 @@ def judged(docs: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
 
 def kept_documents(docs: DataFrame) -> DataFrame:
     """The documents that pass all rules, with their columns unchanged."""
-    return judged(docs).filter("_kept").select(*[F.col(f"`{c}`") for c in docs.columns])
+    return judged(docs).filter("_kept").select(own_columns(docs))
 
 
 def quality_report(docs: DataFrame) -> DataFrame:
