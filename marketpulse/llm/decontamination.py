@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from marketpulse.llm.documents import own_columns, read_documents
+from marketpulse.llm.documents import computed, own_columns, read_documents
 
 #: Word positions that count, for each mask. All masks use the first two words.
 MASKS = ((0, 1, 3, 4, 6, 7), (0, 1, 2, 5, 6), (0, 1, 2, 3, 4))
@@ -106,7 +106,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         lambda at: F.aggregate(F.slice("_equal", at, F.col("_length")), F.lit(0), lambda x, y: x + y))
     best = F.row_number().over(Window.partitionBy("doc_id", "item_id").orderBy(F.desc("n_equal"), "doc_word"))
     return (
-        beside.filter(F.array_max(sums) >= F.ceil(F.col("_length") * EQUAL))
+        computed(beside).filter(F.array_max(sums) >= F.ceil(F.col("_length") * EQUAL))
         .select("doc_id", "item_id", "doc_word", F.aggregate("_equal", F.lit(0), lambda x, y: x + y).alias("n_equal"),
                 F.size("_words").alias("n_words"))
         .withColumn("_best", best).filter("_best = 1").drop("_best")

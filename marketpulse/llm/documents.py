@@ -21,6 +21,16 @@ def staged(df: DataFrame, job: str) -> DataFrame:
     return publish_and_read(df.sparkSession, df, new_run_dir(df.sparkSession, job))
 
 
+def computed(df: DataFrame) -> DataFrame:
+    """`df` with its columns worked out once, before any later filter.
+
+    Spark moves filters below the projections that they depend on, and then works out
+    an array anew wherever the condition uses it. It leaves filters above a projection
+    that isn't deterministic.
+    """
+    return df.withColumn("_number", F.monotonically_increasing_id()).filter("_number >= 0").drop("_number")
+
+
 def own_columns(docs: DataFrame) -> list[Column]:
     """All columns of `docs`, whatever characters their names have."""
     return [F.col("`" + name.replace("`", "``") + "`") for name in docs.columns]

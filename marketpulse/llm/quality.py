@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketpulse.llm.documents import own_columns, read_documents
+from marketpulse.llm.documents import computed, own_columns, read_documents
 
 #: Rows at most on which costs and rejections are estimated.
 SAMPLE_ROWS = 2000
@@ -46,14 +46,11 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
     rows = docs.withColumn("_text", F.coalesce(F.col(text), F.lit("")))
     rows = rows.withColumn("_hashes", F.transform(_words(F.col("_text")), lambda w: F.xxhash64(w)))
     rows = rows.withColumn("_n_words", F.size("_hashes").cast("long"))
-    triples = F.when(
-        F.col("_n_words") >= 3,
-        F.transform(
-            F.slice("_hashes", F.lit(1), F.greatest(F.size("_hashes") - 2, F.lit(0))),
-            lambda h, i: F.struct(
-                F.xxhash64(h, F.get("_hashes", i + 1), F.get("_hashes", i + 2)).alias("h"), i.alias("i")),
-        ),
-    )
+    # Lambdas don't look anything up in other columns: Spark might compute those for each element.
+    left = F.greatest(F.size("_hashes") - 2, F.lit(0))
+    triples = F.when(F.col("_n_words") >= 3, F.transform(
+        F.arrays_zip(*[F.slice("_hashes", F.lit(i), left).alias(f"h{i}") for i in (1, 2, 3)]),
+        lambda t, i: F.struct(F.xxhash64(t).alias("h"), i.alias("i"))))
     rows = rows.withColumn("_sorted", F.sort_array(triples))
     n = F.size("_sorted")
     pairs = F.zip_with(
@@ -133,7 +130,8 @@ def judged(docs: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
 
 def kept_documents(docs: DataFrame) -> DataFrame:
     """The documents that pass all rules, with their columns unchanged."""
-    return judged(docs).filter("_kept").select(own_columns(docs))
+    rows = docs.select(F.struct(own_columns(docs)).alias("_row"), F.col("text"))
+    return computed(judged(rows)).filter("_kept").select("_row.*")
 
 
 def quality_report(docs: DataFrame) -> DataFrame:

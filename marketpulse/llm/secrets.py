@@ -183,7 +183,9 @@ def mask_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
         arrays = [column if i == place else batch.column(i) for i in range(batch.num_columns)]
         return pa.RecordBatch.from_arrays(arrays, schema=batch.schema)
 
-    return map_batches(docs, step, docs.schema)
+    # Columns are told apart by their places, as names can have any characters.
+    plain = docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])
+    return map_batches(plain, step, plain.schema).toDF(*docs.columns)
 
 
 def _listed(spans: str) -> Column:

@@ -16,7 +16,8 @@ def documents(spark: SparkSession, texts: list[str | None], ids: list[int] | Non
 
 def prose(seed: int, words: int, vocabulary: int = 400) -> str:
     draw = random.Random(seed)
-    return " ".join(f"w{draw.randrange(vocabulary):03d}x" for _ in range(words))
+    numbers = (draw.randrange(vocabulary) for _ in range(words))
+    return " ".join("w" + "".join(chr(97 + n // 26**i % 26) for i in range(3)) for n in numbers)
 
 
 def odd_texts() -> list[str | None]:

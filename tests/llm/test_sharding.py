@@ -5,6 +5,8 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from marketpulse.llm.sharding import Shard, even_tree, place_documents, shard_of, with_new_region
 from tests.llm.corpus import documents, odd_texts, with_odd_columns
 
@@ -26,7 +28,7 @@ def test_one_row_each_with_gapless_slots(spark):
 
 def test_shares_follow_weights_and_moves_stay_in_their_subtree(spark):
     def placed(tree: list[Shard]) -> list[int]:
-        return [r[0] for r in spark.range(20_000).select(shard_of(spark.range(1).id, tree)).collect()]
+        return [r[0] for r in spark.range(20_000).select(shard_of(F.col("id"), tree)).collect()]
 
     before = placed(TREE)
     changed = [Shard(s.number, s.region, s.rack, 3.0 if s.number == 0 else 1.0) for s in TREE]
