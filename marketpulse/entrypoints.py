@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketpulse.operators.integrity import integrity_report
 from marketpulse.operators.views import order_revenue as _order_revenue
 from marketpulse.operators.views import payment_summary
-from marketpulse.plans import alerts, analyses, approximate, baskets, geo, kpis, payments, reviews, sales
+from marketpulse.plans import alerts, analyses, approximate, baskets, categories, customers, geo, kpis, payments, reviews, sales
 from marketpulse.plans import sentiment as sent
 from marketpulse.plans.bundle import run_report_bundle
 from marketpulse.plans.fact import FACT_COLUMNS, order_fact as _order_fact, publish_order_fact
@@ -33,6 +33,9 @@ from marketpulse.sources.ingest import (
 from marketpulse.sources.store import new_run_dir, publish_and_read
 from marketpulse.streaming import jobs as streams
 
+#: Calls to hosted text models that the translated labeling makes in a second, over all tasks.
+REQUESTS_PER_SECOND = 2000.0
+
 
 def _m(spark: SparkSession, root: str):
     return load_marketplace(spark, root)
@@ -245,19 +248,37 @@ def sentiment_mix(spark, root):
     return kpis.sentiment_mix(m, sent.review_sentiment_fact(m.raw_reviews))
 
 
+def category_review_score(spark, root):
+    """Review score and negative share per product category."""
+    m = _m(spark, root)
+    return categories.category_review_score(m, _fact(spark, root, geography=False))
+
+
+def repeat_customer_rate(spark, root):
+    """Share of persons who buy again, per month of first purchase."""
+    return customers.repeat_customer_rate(_m(spark, root), t.read_table(spark, root, t.PERSONS))
+
+
 # Sentiment.
 
-def review_sentiment_fact(spark, root):
-    """Label commented reviews, store the fact, its CSV export and label counts."""
-    out = new_run_dir(spark, "review_sentiment")
+def review_sentiment_fact(spark, root, out=None):
+    """Label commented reviews, store the fact, its CSV export and label counts.
+
+    With the same folder `out` as a run that was stopped, it goes on from there.
+    """
+    out = out or new_run_dir(spark, "review_sentiment")
     paths = sent.publish_review_sentiment(spark, t.read_table(spark, root, t.REVIEWS), out)
     return spark.read.parquet(paths["fact"]).select(*sent.FACT_COLUMNS)
 
 
-def translated_review_sentiment(spark, root):
-    """Translate, then label by prompt; store the labels, CSV, counts and fallbacks."""
+def translated_review_sentiment(spark, root, requests_per_second=REQUESTS_PER_SECOND):
+    """Translate, then label by prompt; store the labels, CSV, counts and fallbacks.
+
+    All tasks together make at most `requests_per_second` calls.
+    """
     out = new_run_dir(spark, "translated_sentiment")
-    paths = sent.publish_translated_sentiment(spark, t.read_table(spark, root, t.REVIEWS), out)
+    paths = sent.publish_translated_sentiment(
+        spark, t.read_table(spark, root, t.REVIEWS), out, requests_per_second=requests_per_second)
     return spark.read.parquet(paths["labels"]).select(*sent.TRANSLATED_COLUMNS)
 
 

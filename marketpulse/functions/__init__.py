@@ -1,57 +1 @@
 """Column expressions: text cleaning, exact ratios and calendar helpers."""
-
-from marketpulse.functions.dates import (
-    delay_bin,
-    delay_bin_order,
-    day_count,
-    in_range,
-    month_end,
-    ts_literal,
-)
-from marketpulse.functions.numeric import (
-    double_ratio,
-    exact_ratio,
-    mean_of_counts,
-    money_mean,
-    money_pct,
-    pct,
-    to_money,
-    truncated_mean,
-)
-from marketpulse.functions.text import (
-    NA_TOKENS,
-    UNICODE_WHITESPACE,
-    is_commented,
-    null_if_na_token,
-    parse_date,
-    parse_decimal_score,
-    parse_int_score,
-    parse_timestamp_ntz,
-    strip_unicode,
-)
-
-__all__ = [
-    "NA_TOKENS",
-    "UNICODE_WHITESPACE",
-    "day_count",
-    "delay_bin",
-    "delay_bin_order",
-    "double_ratio",
-    "exact_ratio",
-    "in_range",
-    "is_commented",
-    "mean_of_counts",
-    "money_mean",
-    "money_pct",
-    "month_end",
-    "null_if_na_token",
-    "parse_date",
-    "parse_decimal_score",
-    "parse_int_score",
-    "parse_timestamp_ntz",
-    "pct",
-    "strip_unicode",
-    "to_money",
-    "truncated_mean",
-    "ts_literal",
-]

@@ -43,16 +43,15 @@ COPY_KEYS = {
 }
 
 
-def child_rows(m: Marketplace, table: str) -> DataFrame:
-    """Raw rows of a child table with exact copies counted once."""
-    raw = m.raw[table]
+def without_copies(rows: DataFrame, table: str) -> DataFrame:
+    """Rows of a child table with exact copies counted once."""
     keys = COPY_KEYS.get(table)
-    return raw.dropDuplicates(keys) if keys else raw
+    return rows.dropDuplicates(keys) if keys else rows
 
 
 def orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     """Child rows whose value appears nowhere in the parent column; NULL is an orphan."""
-    keys = parent.select(F.col(parent_column).alias("_key")).filter(F.col("_key").isNotNull()).distinct()
+    keys = parent.select(F.col(parent_column).alias("_key"))
     return child.join(keys, child[column] == keys["_key"], "left_anti")
 
 
@@ -64,13 +63,15 @@ def integrity_report(spark: SparkSession, m: Marketplace, quarantine_dir: str,
     """
     rows = []
     for rel in relationships:
-        child = child_rows(m, rel.child_table)
+        child = m.raw[rel.child_table]
         parent = m.raw[rel.parent_table]
         path = f"{quarantine_dir}/{rel.child_table}__{rel.child_column}"
-        orphans(child, rel.child_column, parent, rel.parent_column).write.mode("overwrite").parquet(path)
+        # Orphans are few, so their copies are collapsed after the search, not those of all rows before it.
+        found = orphans(child, rel.child_column, parent, rel.parent_column)
+        without_copies(found, rel.child_table).write.mode("overwrite").parquet(path)
         bad = spark.read.parquet(path)
         # One aggregate over the checked rows and the quarantined rows together.
-        tagged = child.select(
+        tagged = without_copies(child, rel.child_table).select(
             F.lit(1).alias("checked"), F.lit(0).alias("orphan"), F.lit(None).cast("string").alias("v")
         ).unionByName(
             bad.select(F.lit(0).alias("checked"), F.lit(1).alias("orphan"),

@@ -146,7 +146,12 @@ def translate_and_classify(
     return df.mapInPandas(run, out_schema)
 
 
-def reply_label(reply: Column) -> Column:
-    """The reply stripped and lower-cased when it is exactly one label, else neutral."""
+def valid_label(reply: Column) -> Column:
+    """The reply stripped and lower-cased when it is exactly one label, else NULL."""
     cleaned = F.lower(F.btrim(reply, F.lit(UNICODE_WHITESPACE)))
-    return F.when(cleaned.isin(*LABELS), cleaned).otherwise(F.lit("neutral"))
+    return F.when(cleaned.isin(*LABELS), cleaned)
+
+
+def reply_label(reply: Column) -> Column:
+    """The label that the reply gives, or neutral if it gives none."""
+    return F.coalesce(valid_label(reply), F.lit("neutral"))

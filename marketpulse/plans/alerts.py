@@ -8,6 +8,8 @@ compare exact fractions of integer sums, never rounded values.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -85,10 +87,10 @@ def alert_score_drop(m: Marketplace, drop: float = 0.3, current_days: int = 7,
         F.sum("s").over(base).alias("bs"),
     )
     # drop <= baseline - recent, as a fraction: num/den with den > 0.
-    thousandths = int(round(drop * 1000))
+    least = Fraction(str(drop))
     rs, rn, bs, bn = (F.col(c).cast(_WIDE) for c in ("rs", "rn", "bs", "bn"))
-    lhs = (bs * rn - rs * bn) * F.lit(1000)
-    rhs = F.lit(thousandths) * bn * rn
+    lhs = (bs * rn - rs * bn) * F.lit(least.denominator)
+    rhs = F.lit(least.numerator) * bn * rn
     flag = F.coalesce((bn > 0) & (rn > 0) & (lhs >= rhs), F.lit(False))
     recent_avg = double_ratio(F.col("rs"), F.col("rn"))
     base_avg = double_ratio(F.col("bs"), F.col("bn"))

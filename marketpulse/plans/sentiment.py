@@ -30,6 +30,7 @@ from marketpulse.operators.sentiment import (
     score_sentiment,
     sentiment_polarity,
     translate_and_classify,
+    valid_label,
 )
 from marketpulse.sources.csv import write_csv
 from marketpulse.sources.ingest import REVIEW_KEYS
@@ -114,19 +115,23 @@ def publish_review_sentiment(
     fact_path = f"{out_dir}/fact"
     cleaned = clean_reviews(raw)
     if path_exists(spark, fact_path):
-        done = spark.read.parquet(fact_path).select(*REVIEW_KEYS)
+        # The declared schema makes a folder that a first, stopped commit left empty count as no rows.
+        schema = label_reviews(cleaned, model_factory, batch_size, calls).schema
+        done = spark.read.schema(schema).parquet(fact_path).select(*REVIEW_KEYS)
         cleaned = cleaned.join(done, list(REVIEW_KEYS), "left_anti")
     # The reviews still to score are staged once, partitioned by chunk, so
     # each chunk's commit reads only its own partition of the staged text.
     todo_path = f"{out_dir}/_todo/{uuid.uuid4().hex}"
     chunk = F.pmod(F.xxhash64(*REVIEW_KEYS), F.lit(chunks)).cast("int")
     staged = cleaned.withColumn("_chunk", chunk)
-    staged.write.partitionBy("_chunk").parquet(todo_path)
-    todo = spark.read.schema(staged.schema).parquet(todo_path)
-    for c in range(chunks):
-        part = todo.filter(F.col("_chunk") == c).drop("_chunk")
-        label_reviews(part, model_factory, batch_size, calls).write.mode("append").parquet(fact_path)
-    remove_own_dir(spark, todo_path)
+    try:
+        staged.write.partitionBy("_chunk").parquet(todo_path)
+        todo = spark.read.schema(staged.schema).parquet(todo_path)
+        for c in range(chunks):
+            part = todo.filter(F.col("_chunk") == c).drop("_chunk")
+            label_reviews(part, model_factory, batch_size, calls).write.mode("append").parquet(fact_path)
+    finally:
+        remove_own_dir(spark, todo_path)
     fact = spark.read.parquet(fact_path).select(*FACT_COLUMNS)
     write_csv(fact, f"{out_dir}/fact_csv")
     sentiment_label_counts(fact).write.mode("overwrite").parquet(f"{out_dir}/label_counts")
@@ -183,8 +188,7 @@ def translated_review_sentiment(
     if with_status:
         cols += [
             F.col("translation_failed").alias("translation_fallback"),
-            (F.col("classification_failed") | ~F.lower(F.btrim(F.col("reply"))).isin(
-                "negative", "neutral", "positive")).alias("classification_fallback"),
+            (F.col("classification_failed") | valid_label(F.col("reply")).isNull()).alias("classification_fallback"),
         ]
     return done.select(*cols)
 

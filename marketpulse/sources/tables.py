@@ -18,6 +18,7 @@ ITEMS = "order_items"
 PAYMENTS = "order_payments"
 PRODUCTS = "shop_products"
 CUSTOMERS = "shop_customers"
+PERSONS = "customer_persons"
 REVIEWS = "order_reviews"
 
 RAW_TABLES = (ORDERS, ITEMS, PAYMENTS, PRODUCTS, CUSTOMERS, REVIEWS)
@@ -44,6 +45,7 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
         ("payment_installments", _I), ("payment_value", _MONEY),
     ),
     PRODUCTS: _schema(("product_id", _S), ("product_category_name", _S), ("product_weight_g", _L)),
+    PERSONS: _schema(("customer_id", _S), ("person_id", _S)),
     CUSTOMERS: _schema(
         ("customer_id", _S), ("customer_uf", _S), ("customer_city", _S), ("customer_zip_prefix", _S),
     ),

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from marketpulse.operators.integrity import (
     REFERENTIAL_INTEGRITY_REPORT_SQL,
     RELATIONSHIPS,
-    child_rows,
     integrity_report,
+    without_copies,
 )
 from marketpulse.sources.ingest import Marketplace, load_marketplace
 from marketpulse.sources import tables as t
@@ -31,7 +31,7 @@ def test_quarantine_holds_the_orphans(spark, data_dir, scratch_dir):
     for rel in RELATIONSHIPS:
         stored = spark.read.parquet(f"{scratch_dir}/{rel.child_table}__{rel.child_column}")
         parent_keys = {r[0] for r in m.raw[rel.parent_table].select(rel.parent_column).distinct().collect()}
-        child = child_rows(m, rel.child_table).toPandas()
+        child = without_copies(m.raw[rel.child_table], rel.child_table).toPandas()
         orphan = child[~child[rel.child_column].isin(parent_keys - {None}) | child[rel.child_column].isna()]
         assert stored.count() == len(orphan) == report[(rel.child_table, rel.child_column)]["orphan_rows"]
 

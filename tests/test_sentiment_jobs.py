@@ -10,7 +10,7 @@ from marketpulse.functions.text import NA_TOKENS
 from marketpulse.operators.merge import read_keyed
 from marketpulse.plans import sentiment as sent
 from marketpulse.sources.tables import REVIEWS, read_table
-from tests.backends import CueScorer, FlakyClassifier, FlakyTranslator, score_one
+from tests.backends import CueScorer, FlakyClassifier, FlakyTranslator, LineBreakClassifier, score_one
 
 LABEL_VALUE = {"negative": -1, "neutral": 0, "positive": 1}
 
@@ -146,3 +146,29 @@ def test_one_python_node_per_model_step(spark, data_dir, folder):
     raw = raw_reviews(spark, data_dir, folder)
     plan = sent.review_sentiment_fact(raw, CueScorer).filter(F.col("sentiment") < 0)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("MapInPandas") == 1
+
+
+@pytest.mark.parametrize("good_chunks", [0, 2])
+def test_stopped_run_goes_on_where_it_was(spark, data_dir, scratch_dir, monkeypatch, good_chunks):
+    raw, calls, written = raw_reviews(spark, data_dir), spark.sparkContext.accumulator(0), []
+    label = sent.label_reviews
+
+    def stopping(part, *args):
+        written.append(part)
+        return label(part, *args) if len(written) <= good_chunks else label(part, *args).select(F.raise_error(F.lit("stopped")))
+
+    monkeypatch.setattr(sent, "label_reviews", stopping)
+    with pytest.raises(Exception, match="stopped"):
+        sent.publish_review_sentiment(spark, raw, scratch_dir, CueScorer, chunks=4)
+    monkeypatch.setattr(sent, "label_reviews", label)
+    fact = f"{scratch_dir}/fact"
+    before = spark.read.parquet(fact).count() if good_chunks else 0
+    sent.publish_review_sentiment(spark, raw, scratch_dir, CueScorer, chunks=4, calls=calls)
+    total = spark.read.parquet(fact).count()
+    assert total == sent.clean_reviews(raw).count() and calls.value == total - before
+
+
+def test_reply_with_a_line_break_is_no_fallback(spark, data_dir):
+    rows = sent.translated_review_sentiment(
+        raw_reviews(spark, data_dir), classifier_factory=LineBreakClassifier, with_status=True)
+    assert rows.filter("classification_fallback OR sentiment_label <> 'positive'").count() == 0
