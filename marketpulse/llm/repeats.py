@@ -70,7 +70,8 @@ class Texts:
         self.words = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
 
     def rows(self, at: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self.edges, at, "right") - 1
+        """The row of each position; positions are in order."""
+        return np.repeat(np.arange(len(self.ids)), np.diff(np.searchsorted(at, self.edges)))
 
     def samples(self) -> np.ndarray:
         sizes = np.diff(self.edges)
@@ -120,7 +121,10 @@ def repeated(texts: Texts) -> Generator[Keys, np.ndarray, tuple[np.ndarray, np.n
 
     near, last = np.maximum(shared - PERIOD + 1, starts), np.minimum(shared, ends - PASSAGE)
     near, last = near[near <= last], last[near <= last]
-    near = np.setdiff1d(_inside(*_runs(near, last, near * 0)), settled, assume_unique=True)
+    open_starts = np.zeros(len(texts.data), bool)
+    open_starts[_inside(*_runs(near, last, near * 0))] = True
+    open_starts[settled] = False
+    near = np.flatnonzero(open_starts)
     found = near[(yield from told(texts.names_of_names(near, SHORT), near))]
 
     found = np.sort(np.concatenate([settled, found]))
