@@ -2,8 +2,8 @@
 
 Each text starts a worklist. A layer is scanned, and what is encoded in it (URL
 escapes, Unicode escapes, base64, and compressed data inside base64) is unwrapped
-to further layers until no new one turns up; a layer seen before is not scanned
-again, so cycles end. Every finding is mapped back to the part of the original
+to further layers until no new one turns up; a layer seen before is not unwrapped
+again, so cycles end. Every finding is mapped back to all parts of the original
 text that it comes from.
 """
 
@@ -121,21 +121,24 @@ def layers(text: str) -> Iterator[tuple[str, Mapping]]:
 
 def scan_layers(text: str) -> list[Span]:
     """The secrets of a text and of all layers inside it, as spans of the text."""
-    found = set(scan(text))
-    seen, work = {text}, [(text, [])]
+    places, work = {text: []}, [text]
     while work:
-        outer, way = work.pop()
+        outer = work.pop()
         for inner, origin in layers(outer):
-            if inner in seen:
-                continue
-            seen.add(inner)
-            back = [origin, *way]
-            for start, kind, end in scan(inner):
-                for step in back:
-                    start, end = step(start, end)
-                found.add((start, kind, end))
-            work.append((inner, back))
-    return sorted(found)
+            if inner not in places:
+                places[inner] = []
+                work.append(inner)
+            places[inner].append((outer, origin))
+    found = {(layer, span) for layer in places for span in scan(layer)}
+    back = list(found)
+    while back:
+        layer, (start, kind, end) = back.pop()
+        for outer, origin in places[layer]:
+            begin, stop = origin(start, end)
+            if (place := (outer, (begin, kind, stop))) not in found:
+                found.add(place)
+                back.append(place)
+    return sorted(span for layer, span in found if layer == text)
 
 
 def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
