@@ -1,8 +1,9 @@
 """Secrets in documents, also inside encoded layers.
 
 Each text starts a worklist. A layer is scanned, and what is encoded in it (URL
-escapes, Unicode escapes, base64, and compressed data inside base64) is unwrapped
-to further layers until no new one turns up; a layer seen before is not unwrapped
+escapes, backslash escapes, base64 and compressed data) is unwrapped to further
+layers until no new one turns up. Bytes that are not UTF-8 stay in a layer as single
+surrogates, so text beside them is scanned and compressed data is not damaged; a layer seen before is not unwrapped
 again, so cycles end. Every finding is mapped back to all parts of the original
 text that it comes from.
 """
@@ -10,7 +11,6 @@ text that it comes from.
 from __future__ import annotations
 
 import base64
-import gzip
 import re
 import zlib
 from bisect import bisect_left, bisect_right
@@ -34,10 +34,18 @@ MASK = "[secret]"
 
 _KEYWORDS = ("passw", "secret", "token", "api")
 _URL = re.compile("(?:%[0-9A-Fa-f]{2})+")
-_UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
-_BASE64 = re.compile("[A-Za-z0-9+/_-]{20,}={0,2}")
-_BINARY = re.compile("[\x00-\x08\x0e-\x1f\x7f]")
+_BACKSLASH = re.compile(r"""(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|\\[abfnrtv"'/\\])+""")
+_ESCAPE = re.compile(r"\\(?:u(....)|x(..)|(.))")
+_CONTROL = dict(zip("abfnrtv", "\a\b\f\n\r\t\v"))
+#: A base64 run, also over several lines, and its parts without line breaks.
+_BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-](?:[ \t\r]*\n[ \t]*(?=[A-Za-z0-9+/_-]))?+){20,}+={0,2}")
+_LINE = re.compile("[A-Za-z0-9+/_-]+=*")
 _URL_SAFE = str.maketrans("-_", "+/")
+#: How gzip and zlib data start, as bytes and in a layer.
+_PACKED = re.compile(b"\x1f\x8b\x08|x[\x01\x5e\x9c\xda]")
+_PACKED_TEXT = re.compile("\x1f\udc8b\x08|x[\x01\x5e\udc9c\udcda\u0680-\u06bf]")
+#: Characters that stand for one byte, as the surrogates that bytes outside UTF-8 become.
+_BYTES = {i: 0xDC00 + i for i in range(0x80, 0x100)}
 
 Span = tuple[int, int, int]
 Mapping = Callable[[int, int], tuple[int, int]]
@@ -78,45 +86,76 @@ def _replaced(text: str, pattern: re.Pattern, decode: Callable[[str], str]) -> t
     return "".join([*parts, text[at:]]), origin
 
 
+def _text(raw: bytes) -> str:
+    return raw.decode("utf-8", "surrogateescape")
+
+
+def _raw(text: str) -> bytes:
+    return text.encode("utf-8", "surrogateescape")
+
+
 def _unescape_url(run: str) -> str:
-    return bytes.fromhex(run.replace("%", "")).decode("utf-8", "replace")
+    return _text(bytes.fromhex(run.replace("%", "")))
 
 
-def _unescape_unicode(run: str) -> str:
-    units = re.findall(r"\\u(....)|\\x(..)", run)
-    raw = b"".join(int(a or b, 16).to_bytes(2, "big") for a, b in units)
-    return raw.decode("utf-16-be", "replace")
+def _unescape_backslash(run: str) -> str:
+    units = (int(a or b, 16) if a or b else ord(_CONTROL.get(c, c)) for a, b, c in _ESCAPE.findall(run))
+    return b"".join(unit.to_bytes(2, "big") for unit in units).decode("utf-16-be", "replace").translate(_BYTES)
 
 
-def _unpacked(run: str) -> str | None:
-    """The text inside a base64 run, decompressed if it is compressed; None if there is none."""
-    digits = run.rstrip("=").translate(_URL_SAFE)
-    if len(digits) % 4 == 1:
-        return None
-    raw = base64.b64decode(digits + "=" * (-len(digits) % 4))
-    try:
-        if raw[:2] == b"\x1f\x8b":
-            raw = gzip.decompress(raw)
-        elif raw[:1] == b"x" and len(raw) > 2 and int.from_bytes(raw[:2], "big") % 31 == 0:
-            raw = zlib.decompress(raw)
-    except (zlib.error, OSError, EOFError):
-        pass
-    try:
-        text = raw.decode("utf-8")
-    except UnicodeDecodeError:
-        return None
-    return None if _BINARY.search(text) else text
+def _from_base64(text: str, run: re.Match) -> Iterator[tuple[str, Mapping]]:
+    """What a base64 run holds if it starts at its first, second, third or fourth character.
+
+    Other text can stand directly before the encoded part or between two of them. A
+    finding comes from the whole lines of the run that it touches.
+    """
+    lines = [line.span() for line in _LINE.finditer(text, *run.span())]
+    digits = "".join(text[start:end] for start, end in lines).rstrip("=").translate(_URL_SAFE)
+    begins = [0]
+    for start, end in lines:
+        begins.append(begins[-1] + end - start)
+    for skipped in range(4):
+        part = digits[skipped:]
+        part = part[:-1] if len(part) % 4 == 1 else part
+        inner = _text(base64.b64decode(part + "=" * (-len(part) % 4)))
+
+        def origin(start: int, end: int, inner: str = inner, skipped: int = skipped) -> tuple[int, int]:
+            first = skipped + len(_raw(inner[:start])) * 4 // 3
+            last = skipped + (len(_raw(inner[:end])) * 4 - 1) // 3
+            return lines[bisect_right(begins, first) - 1][0], lines[bisect_right(begins, last) - 1][1]
+
+        yield inner, origin
+
+
+def _decompressed(text: str) -> Iterator[tuple[str, Mapping]]:
+    """What gzip and zlib data anywhere in a layer hold, also if their end is missing."""
+    raw = _raw(text)
+    for match in _PACKED.finditer(raw):
+        parts, rest = [], memoryview(raw)[match.start():]
+        while True:
+            stream = zlib.decompressobj(zlib.MAX_WBITS | 32)
+            try:
+                parts.append(stream.decompress(rest))
+            except zlib.error:
+                break
+            rest = stream.unused_data
+            if not rest.startswith(b"\x1f\x8b\x08"):
+                break
+        if any(parts):
+            span = len(_text(raw[:match.start()])), min(len(_text(raw[:len(raw) - len(rest)])), len(text))
+            yield _text(b"".join(parts)), lambda start, end, span=span: span
 
 
 def layers(text: str) -> Iterator[tuple[str, Mapping]]:
     """What is encoded directly in a text, each with the way back to it."""
     if "%" in text and (found := _replaced(text, _URL, _unescape_url)):
         yield found
-    if "\\" in text and (found := _replaced(text, _UNICODE, _unescape_unicode)):
+    if "\\" in text and (found := _replaced(text, _BACKSLASH, _unescape_backslash)):
         yield found
     for run in _BASE64.finditer(text):
-        if inner := _unpacked(run[0]):
-            yield inner, lambda start, end, span=run.span(): span
+        yield from _from_base64(text, run)
+    if _PACKED_TEXT.search(text):
+        yield from _decompressed(text)
 
 
 def scan_layers(text: str) -> list[Span]:
