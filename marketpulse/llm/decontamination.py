@@ -4,7 +4,7 @@ Every place of a text gives one hash per mask, over the words at the mask's
 positions; the others are ignored, so a replaced word there does not matter. The
 hashes of the benchmark and of the documents are joined. Each pair of places that
 share a hash puts a benchmark item beside a document, and the words around it are
-then compared one by one.
+then compared one by one. Items too short for that are found as exact runs of words.
 """
 
 from __future__ import annotations
@@ -15,8 +15,10 @@ from pyspark.sql.window import Window
 
 from marketpulse.llm.documents import computed, own_columns, read_documents
 
-#: Word positions that count, for each mask. All masks use the first two words.
-MASKS = ((0, 1, 3, 4, 6, 7), (0, 1, 2, 5, 6), (0, 1, 2, 3, 4))
+#: Word positions that count, for each mask. Of the pairs of words that make up a stretch, enough stay whole for two of
+#: them to be at most six words apart, however the words that may differ are spread.
+MASKS = ((0, 1, 2, 3), (0, 1, 4, 5), (0, 1, 6, 7))
+#: Items with fewer words are only found as they are.
 SPAN = 8
 #: A leak has a stretch of so many words, or the whole item if it is shorter, with at least this part equal.
 STRETCH = 12
@@ -38,8 +40,8 @@ def _word(at: Column) -> Column:
 
 
 def _places() -> Column:
-    """Where a span of words starts."""
-    return F.when(F.size("_words") >= SPAN, F.sequence(F.lit(0), F.size("_words") - SPAN)).otherwise(
+    """The position of each word."""
+    return F.when(F.size("_words") > 0, F.sequence(F.lit(0), F.size("_words") - 1)).otherwise(
         F.array().cast("array<int>"))
 
 
@@ -56,19 +58,25 @@ def _bit(pair: Column) -> Column:
     return F.shiftright(pair, 20).bitwiseAND(F.lit(63)).cast("int")
 
 
-def _seeds(rows: DataFrame, places: Column, *keep: str) -> DataFrame:
-    """A row for every mask at each of `places`: `keep`, at and seed."""
+def _seeds(rows: DataFrame, places: Column, masks: dict[int, tuple[int, ...]], *keep: str) -> DataFrame:
+    """A row for every mask at each of `places` where it doesn't reach over the end: `keep`, at and seed."""
     rows = rows.select(*keep, "_words", places.alias("_places"))
     seeds = F.flatten(F.transform("_places", lambda at: F.array(*[
-        F.struct(at.alias("at"), F.xxhash64(F.lit(number), *[_word(at + i) for i in mask]).alias("seed"))
-        for number, mask in enumerate(MASKS)
+        F.when(at + mask[-1] < F.size("_words"), F.struct(
+            at.alias("at"), F.xxhash64(F.lit(number), *[_word(at + i) for i in mask]).alias("seed")))
+        for number, mask in masks.items()
     ])))
-    return rows.select(*keep, F.explode(seeds).alias("_found")).select(*keep, "_found.at", "_found.seed")
+    return rows.select(*keep, F.explode(F.filter(seeds, lambda x: x.isNotNull())).alias("_found")).select(
+        *keep, "_found.at", "_found.seed")
 
 
 def _pair_table(items: DataFrame) -> Column:
-    """The benchmark's word pairs as bits of an array of fixed length; its rows tell which bits are set."""
-    pairs = items.select(F.explode(F.transform(_places(), _pair)).alias("pair"))
+    """How the benchmark's masks can begin, as bits of an array of fixed length; its rows tell which bits are set.
+
+    That is with any pair of words, or with the only word of an item.
+    """
+    begins = F.when(F.size("_words") == 1, F.col("_words")).otherwise(F.transform(_places(), _pair))
+    pairs = items.select(F.explode(begins).alias("pair")).filter("pair IS NOT NULL")
     slots = pairs.groupBy(_slot(F.col("pair")).cast("int").alias("slot")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(shiftright(pair, 20) & 63 AS int))")).alias("bits"))
     filled = dict(slots.collect())
@@ -81,16 +89,26 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     `docs` has doc_id and text, `benchmark` item_id and text. A row says that the
     item's n_words words, put beside the document from word number doc_word on (which
     can lie before its start), have n_equal words in common with it there, STRETCH of
-    them close together but for replaced ones. Items under SPAN words are too short
-    to tell and never found. NULL texts contain nothing. Repeated rows give one.
+    them close together but for replaced ones. Items under SPAN words are found where
+    all their words stand in a row. NULL texts contain nothing. Repeated rows give one.
     """
     items = _hashed(benchmark.select("item_id", "text"), "text").select("item_id", "_words")
     table = _pair_table(items)
-    known = _seeds(items, _places(), "item_id").select("item_id", F.col("at").alias("item_at"), "seed").distinct()
+    short = [n for n, in items.filter(F.size("_words").between(1, SPAN - 1)).select(F.size("_words")).distinct().collect()]
+    masks, runs = dict(enumerate(MASKS)), {len(MASKS) + n: tuple(range(n)) for n in short}
+    known = _seeds(items.filter(F.size("_words") >= SPAN), _places(), masks, "item_id")
+    for number, run in runs.items():
+        known = known.unionByName(_seeds(
+            items.filter(F.size("_words") == len(run)), F.array(F.lit(0)), {number: run}, "item_id"))
+    known = known.select("item_id", F.col("at").alias("item_at"), "seed").distinct()
     if known.count() <= BROADCAST_ROWS:
         known = F.broadcast(known)
-    likely = F.filter(_places(), lambda at: F.getbit(F.get(table, _slot(_pair(at)).cast("int")), _bit(_pair(at))) == 1)
-    hits = _seeds(_hashed(docs.select("doc_id", "text"), "text"), likely, "doc_id").join(known, "seed").select(
+
+    def begins(first: Column) -> Column:
+        return F.getbit(F.get(table, _slot(first).cast("int")), _bit(first)) == 1
+
+    likely = F.filter(_places(), lambda at: begins(_pair(at)) | begins(_word(at)) if 1 in short else begins(_pair(at)))
+    hits = _seeds(_hashed(docs.select("doc_id", "text"), "text"), likely, masks | runs, "doc_id").join(known, "seed").select(
         "doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("doc_word")).distinct()
     beside = (
         docs.select("doc_id", "text").join(hits, "doc_id").transform(_hashed, "text")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations
+from math import ceil
 
 import pytest
 
@@ -35,6 +37,29 @@ def test_planted_passages_are_found_and_clean_texts_left(spark, benchmark):
     assert all(r.n_equal <= r.n_words for r in found)
 
 
+def test_every_allowed_replacement_is_found(spark):
+    items = {n: prose(700 + n, n, vocabulary=5000) for n in range(8, 13)}
+    texts, planted = [], []
+    for n, item in items.items():
+        for places in combinations(range(n), n - ceil(n * 0.75)):
+            words = ["other" if i in places else word for i, word in enumerate(item.split())]
+            planted.append((len(texts), n))
+            texts.append(f"before it {' '.join(words)} after it")
+    table = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    found = find_leaks(documents(spark, texts), table).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == planted
+
+
+def test_short_items_are_found_as_whole_runs(spark):
+    items = ["你好世界今天天气很好", "two words", "one two three four five six seven", "你好，世界，今天"]
+    table = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    texts = [f"前面，{items[0]}。后面", "Has TWO words", "two other words", f"zero {items[2]}", "one two three four five six eight",
+             "two", items[3], "words two", items[0]]
+    found = find_leaks(documents(spark, texts), table).collect()
+    assert sorted((r.doc_id, r.item_id, r.doc_word, r.n_equal, r.n_words) for r in found) == [
+        (0, 0, 1, 1, 1), (1, 1, 1, 2, 2), (3, 2, 1, 7, 7), (6, 3, 0, 3, 3), (8, 0, 0, 1, 1)]
+
+
 def test_filter_drops_only_leaks(spark, benchmark):
     table, items = benchmark
     docs = with_odd_columns(documents(spark, [items[3], prose(1, 90), None, prose(1, 90)]))
