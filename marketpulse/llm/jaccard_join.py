@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from marketpulse.llm.chunks import bucket_edges, buckets, pack, unpack, with_answers
 from marketpulse.llm.components import components
-from marketpulse.llm.documents import own_columns, read_documents, staged
+from marketpulse.llm.documents import read_documents, staged
 from marketpulse.llm.words import run_hashes, text_blocks, word_hashes
 from marketpulse.sources.shipping import ship_package
 
@@ -246,12 +246,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents with the smallest doc_id of their group of near-duplicates, with their columns unchanged.
+    """One row of each group of near-duplicates, with its columns unchanged: the one with the smallest doc_id.
 
-    Documents without words stay, and so do rows without a doc_id.
+    Of rows that share it one stays, and rows without a doc_id come last. Documents
+    without words all stay.
     """
-    others = near_duplicates(docs).filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(own_columns(docs))
+    names = [f"c{i}" for i in range(len(docs.columns))]
+    # Stored, as rows could get other numbers when they are read a second time.
+    rows = staged(docs.toDF(*names).withColumn("row", F.monotonically_increasing_id()), "numbered_documents")
+    doc_id, text = (F.col(names[docs.columns.index(name)]) for name in ("doc_id", "text"))
+    ranked = F.struct(doc_id.isNull().alias("missing"), doc_id.alias("id"), "row")
+    others = near_duplicates(rows.select(ranked.alias("doc_id"), text.alias("text"))).filter(
+        "doc_id <> component_id").select("doc_id.row")
+    return rows.join(others, "row", "left_anti").select(*names).toDF(*docs.columns)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -71,3 +71,11 @@ def test_one_document_of_each_group_stays(spark):
     kept = one_of_each(docs)
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 2, 3, 4]
     assert near_duplicates(documents(spark, [])).count() == 0
+
+
+def test_one_row_stays_of_repeated_rows_and_missing_ids(spark):
+    one, two, three, four = (prose(seed, 50) for seed in range(20, 24))
+    rows = [(1, one), (1, one), (2, one), (None, two), (None, two), (None, three), (3, three), (4, one), (4, four)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, one_of_each(docs).collect()), key=str) == sorted(
+        [(1, one), (None, two), (3, three), (4, four)], key=str)
