@@ -24,8 +24,8 @@ CHUNK_BYTES = 8 << 20
 BUCKETS_PER_PARTITION = 4
 
 
-def pack(docs: DataFrame, job: str) -> DataFrame:
-    """All rows of `docs` in chunks, stored: `chunk`, a unique number, and `rows`.
+def pack(docs: DataFrame, job: str, size_limit: int = CHUNK_BYTES) -> DataFrame:
+    """All rows of `docs` in chunks of about `size_limit` bytes, stored: `chunk`, a unique number, and `rows`.
 
     The files are bucketed by chunk, so that joins on it never shuffle the documents.
     """
@@ -41,10 +41,10 @@ def pack(docs: DataFrame, job: str) -> DataFrame:
             at = 0
             while at < len(batch):
                 rows = len(batch) - at
-                while rows > 1 and batch.slice(at, rows).nbytes > CHUNK_BYTES // 4:
+                while rows > 1 and batch.slice(at, rows).nbytes > size_limit // 4:
                     rows = (rows + 1) // 2
                 part = batch.slice(at, rows)
-                if held and size + part.nbytes > CHUNK_BYTES:
+                if held and size + part.nbytes > size_limit:
                     yield packed(held)
                     held, size = [], 0
                 held.append(part)

@@ -107,15 +107,15 @@ def _totals(asked: pa.Table) -> pa.Table:
 
 
 def _sets(chunks: DataFrame, answers: DataFrame, id_type: str) -> DataFrame:
-    """A row for each text: doc_id, n, set_id, and what the joins need of the first text with a set in a chunk.
+    """A row for each text: doc_id, chunk, place in the chunk, n, set_id, and what the joins need of the first text with a set in a chunk.
 
     shingles has all of a small set, else those that other texts have as well; listed has
     the rarest of the set as far as others have them, and home the most frequent of these.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, found in zip(batch.column(0), batch.column(1).to_pylist()):
-                table = unpack(rows)
+            for chunk, rows, found in zip(batch.column(0), batch.column(1), batch.column(2)):
+                table, found = unpack(rows), found.as_py()
                 sets = shingle_sets(table["text"])
                 keys = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets]))
                 frequency = np.frombuffer(b"".join(x for _, x in sorted((x["bucket"], x["totals"]) for x in found)), "<u4")
@@ -135,14 +135,15 @@ def _sets(chunks: DataFrame, answers: DataFrame, id_type: str) -> DataFrame:
                         row["home"] = int(row["listed"][-1])
                     if len(order) or len(shingles) <= SMALL:
                         row["shingles"] = (shingles if len(shingles) <= SMALL else shingles[often > 1]).tobytes()
-                yield pa.RecordBatch.from_arrays([table["doc_id"].combine_chunks(), *(
-                    pa.array([row[name] for row in out], kind) for name, kind in (
-                        ("n", pa.int64()), ("set_id", pa.binary()), ("shingles", pa.binary()),
-                        ("listed", pa.list_(pa.int64())), ("home", pa.int64())))
-                ], ["doc_id", "n", "set_id", "shingles", "listed", "home"])
+                yield pa.RecordBatch.from_arrays([
+                    table["doc_id"].combine_chunks(), pa.array([chunk.as_py()] * len(out), pa.int64()), pa.array(range(len(out)), pa.int32()), *(
+                        pa.array([row[name] for row in out], kind) for name, kind in (
+                            ("n", pa.int64()), ("set_id", pa.binary()), ("shingles", pa.binary()),
+                            ("listed", pa.list_(pa.int64())), ("home", pa.int64())))
+                ], ["doc_id", "chunk", "place", "n", "set_id", "shingles", "listed", "home"])
 
-    return with_answers(chunks, answers, "bucket", "totals").select("rows", "found").mapInArrow(
-        run, f"doc_id {id_type}, n long, set_id binary, shingles binary, listed array<long>, home long")
+    return with_answers(chunks, answers, "bucket", "totals").select("chunk", "rows", "found").mapInArrow(
+        run, f"doc_id {id_type}, chunk long, place int, n long, set_id binary, shingles binary, listed array<long>, home long")
 
 
 def _small_links(sets: DataFrame, small: int) -> DataFrame:
@@ -220,6 +221,20 @@ def _large_links(sets: DataFrame) -> DataFrame:
         _similar, "a binary, b binary")
 
 
+def _grouped(chunks: DataFrame, id_type: str) -> DataFrame:
+    """doc_id, chunk, place, n and `_root`, which similar texts share, for every text of packed documents."""
+    answers = staged(_asked(chunks, buckets(chunks)).groupBy("bucket").applyInArrow(
+        _totals, "chunk long, bucket int, totals binary"), "shingle_totals")
+    rows = staged(_sets(chunks, answers, id_type), "shingle_sets")
+    sizes = dict(rows.filter(F.col("n").between(1, SMALL)).groupBy("n").count().collect())
+    small = boundary(sizes)
+    sets = rows.filter("shingles IS NOT NULL").dropDuplicates(["set_id"])
+    large = sets.filter((F.col("n") > small) & F.col("home").isNotNull())
+    roots = components(_small_links(sets, small).unionByName(_large_links(large)))
+    return rows.select("doc_id", "chunk", "place", "n", "set_id").join(
+        roots, F.col("set_id") == F.col("node"), "left").withColumn("_root", F.coalesce("root", "set_id"))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id for every row of `docs` (doc_id, text).
 
@@ -228,17 +243,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     shingles and no links. Rows with equal sets are always linked, repeated rows too.
     """
     ship_package(docs.sparkSession)
-    chunks = pack(docs.select("doc_id", "text"), "joined_texts")
-    answers = staged(_asked(chunks, buckets(docs)).groupBy("bucket").applyInArrow(
-        _totals, "chunk long, bucket int, totals binary"), "shingle_totals")
-    rows = staged(_sets(chunks, answers, docs.schema["doc_id"].dataType.simpleString()), "shingle_sets")
-    sizes = dict(rows.filter(F.col("n").between(1, SMALL)).groupBy("n").count().collect())
-    small = boundary(sizes)
-    sets = rows.filter("shingles IS NOT NULL").dropDuplicates(["set_id"])
-    large = sets.filter((F.col("n") > small) & F.col("home").isNotNull())
-    roots = components(_small_links(sets, small).unionByName(_large_links(large)))
-    joined = rows.select("doc_id", "n", "set_id").join(roots, F.col("set_id") == F.col("node"), "left").withColumn(
-        "_root", F.coalesce("root", "set_id"))
+    joined = _grouped(pack(docs.select("doc_id", "text"), "joined_texts"), docs.schema["doc_id"].dataType.simpleString())
     least = joined.filter("n > 0").groupBy("_root").agg(F.min("doc_id").alias("_least"))
     return joined.join(least, "_root", "left").select(
         "doc_id", F.col("n").alias("n_shingles"),
@@ -249,16 +254,30 @@ def one_of_each(docs: DataFrame) -> DataFrame:
     """One row of each group of near-duplicates, with its columns unchanged: the one with the smallest doc_id.
 
     Of rows that share it one stays, and rows without a doc_id come last. Documents
-    without words all stay.
+    without words all stay. Other rows are dropped from the packed documents, so their
+    texts are neither stored a second time nor shuffled.
     """
+    ship_package(docs.sparkSession)
     names = [f"c{i}" for i in range(len(docs.columns))]
-    # Stored, as rows could get other numbers when they are read a second time.
-    rows = staged(docs.toDF(*names).withColumn("row", F.monotonically_increasing_id()), "numbered_documents")
-    doc_id, text = (F.col(names[docs.columns.index(name)]) for name in ("doc_id", "text"))
-    ranked = F.struct(doc_id.isNull().alias("missing"), doc_id.alias("id"), "row")
-    others = near_duplicates(rows.select(ranked.alias("doc_id"), text.alias("text"))).filter(
-        "doc_id <> component_id").select("doc_id.row")
-    return rows.join(others, "row", "left_anti").select(*names).toDF(*docs.columns)
+    for name in ("doc_id", "text"):
+        names[docs.columns.index(name)] = name
+    plain = docs.toDF(*names)
+    chunks = pack(plain, "joined_texts")
+    row = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "chunk", "place")
+    joined = _grouped(chunks, docs.schema["doc_id"].dataType.simpleString()).filter("n > 0").select(
+        "_root", "chunk", "place", row.alias("row"))
+    least = joined.groupBy("_root").agg(F.min("row").alias("_least"))
+    others = joined.join(least, "_root").filter("row <> _least").select("chunk", "place")
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, found in zip(batch.column(0), batch.column(1)):
+                table = unpack(rows)
+                keep = np.ones(len(table), bool)
+                keep[found.values.field("place").to_numpy()] = False
+                yield from table.filter(pa.array(keep)).to_batches()
+
+    return with_answers(chunks, others, "place").select("rows", "found").mapInArrow(kept, plain.schema).toDF(*docs.columns)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

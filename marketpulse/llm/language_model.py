@@ -29,6 +29,8 @@ from marketpulse.llm.words import mix, text_blocks, word_hashes
 STRENGTH = 200.0
 #: Pseudo-count of a single word.
 WORD_COUNT = 0.5
+#: Bytes of documents whose arcs are worked out at once; each token takes about 150 bytes meanwhile.
+SCORED_BYTES = 2 << 20
 
 _START, _END = np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344)
 
@@ -91,16 +93,26 @@ def _totals(asked: pa.Table) -> pa.Table:
     distinct, places = np.unique(np.concatenate(keys), return_inverse=True)
     sums = np.bincount(places, counts, len(distinct))
     ends = np.cumsum([len(x) for x in keys])
-    answers = [x.astype("<u8").tobytes() for x in np.split(sums[places], ends[:-1])]
+    wide = bool(sums.max(initial=0) >= 2**32)
+    answers = [x.tobytes() for x in np.split(sums.astype("<u8" if wide else "<u4")[places], ends[:-1])]
     words = not asked["pairs"][0].as_py()
     once = [words] + [False] * (len(keys) - 1)
     return pa.table({
         "chunk": asked["chunk"], "bucket": asked["bucket"], "pairs": asked["pairs"], "totals": pa.array(answers, pa.binary()),
+        "wide": pa.array([wide] * len(keys)),
         "tokens": pa.array([int(sums.sum()) * x for x in once], pa.int64()),
         "words": pa.array([int((sums > 0).sum()) * x for x in once], pa.int64()),
     })
 
 
+def _counts(found: pa.StructArray, pairs: bool) -> np.ndarray:
+    """The totals of a chunk's words or pairs, in the order of their keys."""
+    parts = sorted((x["bucket"].as_py(), i) for i, x in enumerate(found) if x["pairs"].as_py() == pairs)
+    totals, wide = found.field("totals"), found.field("wide")
+    return np.concatenate([np.zeros(0), *(
+        np.frombuffer(totals[i].as_buffer(), "<u8" if wide[i].as_py() else "<u4") for _, i in parts)])
+
+
 def score_texts(docs: DataFrame, learn: F.Column | None = None, strength: float = STRENGTH) -> DataFrame:
     """Scores of every row of `docs` (doc_id, text) under a model of those where `learn` is true.
 
@@ -111,22 +123,20 @@ def score_texts(docs: DataFrame, learn: F.Column | None = None, strength: float
     all rows. Repeated rows stay, and each counts.
     """
     rows = docs.select("doc_id", "text", F.coalesce(F.lit(True) if learn is None else learn, F.lit(False)).alias("_learn"))
-    chunks = pack(rows, "scored_texts")
+    chunks = pack(rows, "scored_texts", SCORED_BYTES)
     answers = staged(
         _asked(chunks, buckets(docs)).groupBy("bucket", "pairs").applyInArrow(
-            _totals, "chunk long, bucket int, pairs boolean, totals binary, tokens long, words long"), "word_totals")
+            _totals, "chunk long, bucket int, pairs boolean, totals binary, wide boolean, tokens long, words long"), "word_totals")
     size = answers.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("words"), F.lit(0))).first()
     n_tokens, n_words = int(size[0]), int(size[1])
     kind = docs.schema["doc_id"].dataType
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, found in zip(batch.column(0), batch.column(1).to_pylist()):
+            for rows, found in zip(batch.column(0), batch.column(1)):
                 table = unpack(rows)
                 tokens = Tokens.of(table["text"])
-                parts = sorted((x["pairs"], x["bucket"], x["totals"]) for x in found)
-                words, pairs = (
-                    np.frombuffer(b"".join(x[2] for x in parts if x[0] == k), "<u8").astype(float) for k in (False, True))
+                words, pairs = (_counts(found.values, k) for k in (False, True))
                 known = words[tokens.places[0]]
                 alone = (known + WORD_COUNT) / (n_tokens + WORD_COUNT * (n_words + 1))
                 # A text starts in a state that was left once for each text learned, as the end was reached.
@@ -142,7 +152,7 @@ def score_texts(docs: DataFrame, learn: F.Column | None = None, strength: float
                     "train_tokens": np.full(len(table), n_tokens), "base_score": total(np.log10(alone)), "score": total(weights),
                 })
 
-    return with_answers(chunks, answers, "pairs", "bucket", "totals").select("rows", "found").mapInArrow(
+    return with_answers(chunks, answers, "pairs", "bucket", "totals", "wide").select("rows", "found").mapInArrow(
         run, f"doc_id {kind.simpleString()}, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
