@@ -132,8 +132,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that contain no benchmark item, with their columns unchanged."""
-    return docs.join(find_leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(own_columns(docs))
+    """The rows of `docs` whose text contains no benchmark item, with their columns unchanged.
+
+    Rows are told apart by their texts, so it doesn't matter whether doc_id is NULL or
+    repeated. NULL and empty texts stay, and so do all copies of a clean row.
+    """
+    text = F.sha2("text", 256)
+    leaks = find_leaks(docs.select(text.alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("_leak")).distinct()
+    return docs.join(leaks, text == leaks["_leak"], "left_anti").select(own_columns(docs))
 
 
 def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:

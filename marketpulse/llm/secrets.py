@@ -33,8 +33,15 @@ ASSIGN_LENGTH, ACCESS_LENGTH = 12, 18
 MASK = "[secret]"
 
 _KEYWORDS = ("passw", "secret", "token", "api")
-_URL = re.compile("(?:%[0-9A-Fa-f]{2})+")
-_BACKSLASH = re.compile(r"""(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|\\[abfnrtv"'/\\])+""")
+#: What may stand between an escape character and its code if the character is itself escaped, any number of
+#: times over and in both ways.
+_PERCENT_AGAIN = "(?:25|5[Cc](?:x5[Cc]|u005[Cc])*(?:x25|u0025))"
+_BACKSLASH_AGAIN = "(?:x5[Cc]|u005[Cc]|(?:x25|u0025)(?:25)*5[Cc])"
+_CODE = "(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2})"
+_NESTED_URL = re.compile(f"%{_PERCENT_AGAIN}+(?=[0-9A-Fa-f]{{2}})")
+_NESTED_BACKSLASH = re.compile(rf"\\{_BACKSLASH_AGAIN}+(?={_CODE})")
+_URL = re.compile(f"(?:%{_PERCENT_AGAIN}*[0-9A-Fa-f]{{2}})+")
+_BACKSLASH = re.compile(rf"""(?:\\{_BACKSLASH_AGAIN}*{_CODE}|\\[abfnrtv"'/\\])+""")
 _ESCAPE = re.compile(r"\\(?:u(....)|x(..)|(.))")
 _CONTROL = dict(zip("abfnrtv", "\a\b\f\n\r\t\v"))
 #: A base64 run, also over several lines, and its parts without line breaks.
@@ -95,10 +102,12 @@ def _raw(text: str) -> bytes:
 
 
 def _unescape_url(run: str) -> str:
-    return _text(bytes.fromhex(run.replace("%", "")))
+    """All layers of a run of escapes at once; one by one, a long run would take as many layers as it has escapes."""
+    return _text(bytes.fromhex(_NESTED_URL.sub("%", run).replace("%", "")))
 
 
 def _unescape_backslash(run: str) -> str:
+    run = _NESTED_BACKSLASH.sub(r"\\", run)
     units = (int(a or b, 16) if a or b else ord(_CONTROL.get(c, c)) for a, b, c in _ESCAPE.findall(run))
     return b"".join(unit.to_bytes(2, "big") for unit in units).decode("utf-16-be", "replace").translate(_BYTES)
 

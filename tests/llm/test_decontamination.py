@@ -67,6 +67,13 @@ def test_filter_drops_only_leaks(spark, benchmark):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 2, 3]
 
 
+def test_filter_tells_rows_apart_without_ids(spark, benchmark):
+    table, items = benchmark
+    rows = [(None, items[3]), (None, "clean"), (7, items[4]), (7, "also clean"), (7, "also clean"), (None, None)]
+    kept = without_leaks(spark.createDataFrame(rows, "doc_id long, text string"), table).collect()
+    assert sorted(map(tuple, kept), key=repr) == sorted([rows[1], *rows[3:]], key=repr)
+
+
 def test_no_rows(spark, benchmark):
     table, _ = benchmark
     assert find_leaks(documents(spark, []), table).count() == 0
