@@ -10,12 +10,17 @@ use a real classifier.
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketpulse.operators.integrity import integrity_report
 from marketpulse.operators.views import order_revenue as _order_revenue
 from marketpulse.operators.views import payment_summary
-from marketpulse.plans import alerts, analyses, approximate, baskets, categories, customers, geo, kpis, payments, reviews, sales
+from marketpulse.plans import (
+    alert_board, alerts, analyses, approximate, baskets, categories, complaints, customers, dashboard, geo, kpis, landing,
+    late_risk, payments, reviews, sales,
+)
 from marketpulse.plans import sentiment as sent
 from marketpulse.plans.bundle import run_report_bundle
 from marketpulse.plans.fact import FACT_COLUMNS, order_fact as _order_fact, publish_order_fact
@@ -30,7 +35,7 @@ from marketpulse.sources.ingest import (
     typed_products,
     typed_reviews,
 )
-from marketpulse.sources.store import new_run_dir, publish_and_read
+from marketpulse.sources.store import latest_version, new_run_dir, publish_and_read, shared_dir
 from marketpulse.streaming import jobs as streams
 
 #: Calls to hosted text models that the translated labeling makes in a second, over all tasks.
@@ -41,9 +46,21 @@ def _m(spark: SparkSession, root: str):
     return load_marketplace(spark, root)
 
 
+def _facts_dir(spark: SparkSession, root: str) -> str:
+    """Where the stored facts of the tables in `root` lie."""
+    return f"{shared_dir(spark)}/marketpulse/facts/{sha256(root.rstrip('/').encode()).hexdigest()[:16]}"
+
+
+def _labels(spark: SparkSession, root: str) -> DataFrame:
+    """The sentiment fact. The first report stores it; later ones label only reviews that changed since."""
+    raw, base = t.read_table(spark, root, t.REVIEWS), f"{_facts_dir(spark, root)}/sentiment"
+    if latest_version(spark, base) is None:
+        dashboard.refresh_sentiment_fact(spark, raw, base)
+    return dashboard.current_sentiment_fact(spark, raw, base)
+
+
 def _fact(spark: SparkSession, root: str, geography: bool = True) -> DataFrame:
-    m = _m(spark, root)
-    return _order_fact(m, sent.review_sentiment_fact(m.raw_reviews), geography)
+    return _order_fact(_m(spark, root), _labels(spark, root), geography)
 
 
 # Ingest: typed tables, written under the run folder.
@@ -245,7 +262,7 @@ def average_order_value(spark, root):
 def sentiment_mix(spark, root):
     """Label shares per state."""
     m = _m(spark, root)
-    return kpis.sentiment_mix(m, sent.review_sentiment_fact(m.raw_reviews))
+    return kpis.sentiment_mix(m, _labels(spark, root))
 
 
 def category_review_score(spark, root):
@@ -284,7 +301,7 @@ def translated_review_sentiment(spark, root, requests_per_second=REQUESTS_PER_SE
 
 def sentiment_label_counts(spark, root):
     """Reviews per sentiment label with the total."""
-    return sent.sentiment_label_counts(sent.review_sentiment_fact(t.read_table(spark, root, t.REVIEWS)))
+    return sent.sentiment_label_counts(_labels(spark, root))
 
 
 # Star schema and analyses.
@@ -432,3 +449,42 @@ def streaming_delay_tail_alert(spark, root):
     run = new_run_dir(spark, "streaming_delay_tail")
     streams.stream_delay_tail_alert(spark, t.table_path(root, t.ORDERS), f"{run}/alert", f"{run}/checkpoint")
     return streams.delay_tail_table(spark, f"{run}/alert")
+
+
+# Dashboard, landing and customer insight.
+
+def dashboard_refresh(spark, root):
+    """The core KPIs by place and slice, from facts that are stored anew."""
+    return dashboard.refresh_dashboard(spark, _m(spark, root), _facts_dir(spark, root))
+
+
+def load_csv_exports(spark, root):
+    """The profile of the SQL views over the tables' CSV exports, which are written first."""
+    run = new_run_dir(spark, "csv_exports")
+    landing.export_tables(spark, root, run)
+    return landing.profile(landing.publish_views(spark, run))
+
+
+def risk_alert_board(spark, root):
+    """The monthly alerts of every customer state, carrier and seller."""
+    return alert_board.risk_alert_board(_m(spark, root), _fact(spark, root), t.read_table(spark, root, t.SELLERS))
+
+
+def late_delivery_risk(spark, root):
+    """How likely each order since June 2018 is late, learned from those before."""
+    return late_risk.late_delivery_risk(spark, _m(spark, root), new_run_dir(spark, "late_delivery_risk"))
+
+
+def products_bought_together(spark, root):
+    """Pairs of products that share orders, with their lift."""
+    return baskets.products_bought_together(t.read_table(spark, root, t.ITEMS))
+
+
+def cohort_retention(spark, root):
+    """What each month's new customers buy in every later month."""
+    return customers.cohort_retention(_m(spark, root), t.read_table(spark, root, t.PERSONS))
+
+
+def complaint_terms(spark, root):
+    """How much more often each word is in low-scored reviews than in high-scored ones."""
+    return complaints.complaint_terms(typed_reviews(t.read_table(spark, root, t.REVIEWS)))

@@ -8,6 +8,7 @@ runs never overwrite each other.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +59,26 @@ def publish_and_read(spark: SparkSession, df: DataFrame, path: str, partition_by
     return spark.read.parquet(path).select(*df.columns)
 
 
+def latest_version(spark: SparkSession, base: str) -> str | None:
+    """The newest complete version under `base`, or None; half-written ones don't count."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{base}/version=*/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = sorted(str(x.getPath().getParent()) for x in fs.globStatus(pattern) or [])
+    return found[-1] if found else None
+
+
+def publish_version(spark: SparkSession, df: DataFrame, base: str, partition_by=()) -> DataFrame:
+    """Write `df` as a new version under `base` and return it read back.
+
+    Earlier versions stay as they are, so a reader that opened one can finish, and no
+    reader finds a missing or mixed table: a version counts once its success marker
+    is written.
+    """
+    name = f"version={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    return publish_and_read(spark, df, f"{base}/{name}", partition_by)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Materialize a DataFrame in the shared folder and cut its lineage."""
     ensure_checkpoint_dir(df.sparkSession)

@@ -20,6 +20,7 @@ PRODUCTS = "shop_products"
 CUSTOMERS = "shop_customers"
 PERSONS = "customer_persons"
 REVIEWS = "order_reviews"
+SELLERS = "order_item_sellers"
 
 RAW_TABLES = (ORDERS, ITEMS, PAYMENTS, PRODUCTS, CUSTOMERS, REVIEWS)
 
@@ -46,6 +47,7 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     ),
     PRODUCTS: _schema(("product_id", _S), ("product_category_name", _S), ("product_weight_g", _L)),
     PERSONS: _schema(("customer_id", _S), ("person_id", _S)),
+    SELLERS: _schema(("order_id", _S), ("order_item_id", _I), ("seller_id", _S)),
     CUSTOMERS: _schema(
         ("customer_id", _S), ("customer_uf", _S), ("customer_city", _S), ("customer_zip_prefix", _S),
     ),
