@@ -35,7 +35,7 @@ from marketpulse.sources.ingest import (
     typed_products,
     typed_reviews,
 )
-from marketpulse.sources.store import latest_version, new_run_dir, publish_and_read, shared_dir
+from marketpulse.sources.store import latest_version, new_run_dir, publish_and_read, read_latest, shared_dir
 from marketpulse.streaming import jobs as streams
 
 #: Calls to hosted text models that the translated labeling makes in a second, over all tasks.
@@ -434,7 +434,7 @@ def streaming_sentiment_counts(spark, root):
     run = new_run_dir(spark, "streaming_counts")
     streams.stream_review_sentiment(spark, t.table_path(root, t.REVIEWS), f"{run}/fact", f"{run}/ck_fact")
     streams.stream_sentiment_counts(spark, f"{run}/fact", f"{run}/counts", f"{run}/ck_counts")
-    return spark.read.parquet(f"{run}/counts").select("sentiment_label", "reviews")
+    return read_latest(spark, f"{run}/counts").select("sentiment_label", "reviews")
 
 
 def streaming_daily_review_score(spark, root):

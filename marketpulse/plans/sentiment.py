@@ -14,7 +14,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketpulse.functions.text import (
@@ -23,7 +23,7 @@ from marketpulse.functions.text import (
     parse_decimal_score,
     strip_unicode,
 )
-from marketpulse.operators.merge import merge_into, path_exists
+from marketpulse.operators.merge import BUCKET, key_bucket, merge_into, path_exists, touched_buckets
 from marketpulse.operators.models import GlossaryTranslator, LexiconPromptClassifier, LexiconSentimentModel
 from marketpulse.operators.sentiment import (
     reply_label,
@@ -228,6 +228,7 @@ def upsert_sentiment_fact(
     *,
     batch_size: int = 256,
     buckets: int = 64,
+    bucket: Column | None = None,
     calls=None,
 ) -> dict[str, int]:
     """Merge a review export into the sentiment fact stored at `path`.
@@ -236,14 +237,15 @@ def upsert_sentiment_fact(
     written; reviews with unchanged text keep their label, confidence and
     polarity, and take the batch's other columns. Fact rows missing from the
     batch stay. A second merge of the same batch scores nothing and writes
-    nothing.
+    nothing. `buckets` and `bucket` are those of `merge_into`.
     """
     cleaned = clean_reviews(raw_batch)
     if not path_exists(spark, path):
         labeled = label_reviews(cleaned, model_factory, batch_size, calls)
-        return merge_into(spark, path, labeled, list(REVIEW_KEYS), buckets=buckets)
-    target = spark.read.parquet(path).select(*FACT_COLUMNS)
+        return merge_into(spark, path, labeled, list(REVIEW_KEYS), buckets=buckets, bucket=bucket)
     keys = list(REVIEW_KEYS)
+    own_bucket = key_bucket(keys, buckets) if bucket is None else bucket
+    target = touched_buckets(spark, path, cleaned.select(own_bucket.alias(BUCKET))).select(*FACT_COLUMNS)
     same_text = [cleaned[k] == target[k] for k in keys] + [
         cleaned["review_comment_message"] == target["review_comment_message"]
     ]
@@ -259,7 +261,7 @@ def upsert_sentiment_fact(
     fresh = checkpointed(fresh)
     labeled = label_reviews(fresh, model_factory, batch_size, calls)
     updates = labeled.unionByName(changed_meta.select(*FACT_COLUMNS))
-    return merge_into(spark, path, updates, keys, buckets=buckets)
+    return merge_into(spark, path, updates, keys, buckets=buckets, bucket=bucket)
 
 
 def reviews_created_before(raw: DataFrame, day: str) -> DataFrame:

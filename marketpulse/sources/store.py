@@ -79,6 +79,14 @@ def publish_version(spark: SparkSession, df: DataFrame, base: str, partition_by=
     return publish_and_read(spark, df, f"{base}/{name}", partition_by)
 
 
+def read_latest(spark: SparkSession, base: str) -> DataFrame:
+    """The newest complete version under `base`."""
+    path = latest_version(spark, base)
+    if path is None:
+        raise FileNotFoundError(f"no complete version of a table under {base}")
+    return spark.read.parquet(path)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Materialize a DataFrame in the shared folder and cut its lineage."""
     ensure_checkpoint_dir(df.sparkSession)

@@ -8,8 +8,6 @@ same typed columns.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -113,14 +111,17 @@ def read_tables(spark: SparkSession, root: str, names=RAW_TABLES) -> dict[str, D
     return LazyTables(spark, root, names)
 
 
-def stream_path(path: str) -> str:
+def stream_path(spark: SparkSession, path: str) -> str:
     """A path a file stream source accepts for `path`.
 
     A stream source lists a folder or a glob. A single file is turned into a
     glob that matches only that file.
     """
     path = path.rstrip("/")
-    if os.path.isfile(path):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    # A glob matches no single path, so it is looked up as a pattern.
+    found = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(hadoop_path)
+    if found and len(found) == 1 and found[0].isFile():
         head, last = path[:-1], path[-1]
         return f"{head}[{last}]"
     return path

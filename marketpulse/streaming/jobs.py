@@ -26,6 +26,7 @@ from marketpulse.functions.text import parse_date, parse_int_score
 from marketpulse.plans.alerts import delay_tail_flags
 from marketpulse.plans.sentiment import DEFAULT_MODEL, clean_reviews, label_reviews
 from marketpulse.sources.ingest import ORDER_COLUMNS, REVIEW_KEYS, order_rows
+from marketpulse.sources.store import latest_version, publish_version, read_latest, remove_own_dir
 from marketpulse.sources.tables import ORDERS, RAW_SCHEMAS, REVIEWS, stream_path
 
 
@@ -34,7 +35,7 @@ def read_stream(spark: SparkSession, path: str, table: str, max_files_per_trigge
     reader = spark.readStream.schema(RAW_SCHEMAS[table]).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(stream_path(path))
+    return reader.parquet(stream_path(spark, path))
 
 
 def _run(writer, once: bool) -> StreamingQuery:
@@ -83,9 +84,18 @@ def stream_review_sentiment(spark: SparkSession, source: str, target: str, check
     return _run(writer, once)
 
 
-def _rewrite(path: str):
+def _new_version(base: str, prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch):
+    """Store each batch's whole result as a new version under `base`, for `read_latest`.
+
+    The version before it stays for readers that have it open; older ones of this run are removed.
+    """
+    made: list[str] = []
+
     def write(batch: DataFrame, _epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        publish_version(batch.sparkSession, prepare(batch), base)
+        made.append(latest_version(batch.sparkSession, base))
+        if len(made) > 2:
+            remove_own_dir(batch.sparkSession, made.pop(0))
     return write
 
 
@@ -107,7 +117,7 @@ def stream_sentiment_counts(spark: SparkSession, fact_path: str, target: str, ch
     writer = (
         counts.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_rewrite(target))
+        .foreachBatch(_new_version(target))
     )
     return _run(writer, once)
 
@@ -133,7 +143,7 @@ def stream_daily_review_score(spark: SparkSession, source: str, target: str, che
     writer = (
         daily.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_rewrite(target))
+        .foreachBatch(_new_version(target))
     )
     return _run(writer, once)
 
@@ -154,25 +164,22 @@ def stream_delay_tail_alert(spark: SparkSession, source: str, target: str, check
         F.count_if(F.col("delay_days") >= days).alias("tail_orders"),
     )
 
-    def write(batch: DataFrame, _epoch: int) -> None:
-        delay_tail_flags(batch, threshold_pct).write.mode("overwrite").parquet(target)
-
     writer = (
         counts.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(write)
+        .foreachBatch(_new_version(target, lambda batch: delay_tail_flags(batch, threshold_pct)))
     )
     return _run(writer, once)
 
 
 def daily_score_table(spark: SparkSession, path: str) -> DataFrame:
     """The running daily score table, in day order."""
-    return spark.read.parquet(path).select("day", "reviews", "scores", "avg_score").orderBy("day")
+    return read_latest(spark, path).select("day", "reviews", "scores", "avg_score").orderBy("day")
 
 
 def delay_tail_table(spark: SparkSession, path: str) -> DataFrame:
     """The running delay-tail alert table, in month order."""
-    return spark.read.parquet(path).select(
+    return read_latest(spark, path).select(
         "month_end", "orders", "tail_orders", "pct_tail", "flag"
     ).orderBy("month_end")
 

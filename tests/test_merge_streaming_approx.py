@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import threading
+from pathlib import Path
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from marketpulse.operators.merge import merge_into, read_keyed
 from marketpulse.plans.alerts import alert_delay_tail
 from marketpulse.plans.approximate import approx_distinct_customers_by_month, delay_percentiles_by_state
 from marketpulse.sources.ingest import ORDER_COLUMNS, load_marketplace, typed_orders
+from marketpulse.sources.store import publish_version, read_latest
 from marketpulse.sources.tables import ORDERS, REVIEWS, read_table
 from marketpulse.streaming import jobs as streams
 
@@ -115,3 +118,45 @@ def test_percentile_ranks_within_one_percent(spark, data_dir):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n
+
+
+def test_merge_leaves_other_months_alone(spark, data_dir, scratch_dir):
+    """A batch of one month neither reads nor rewrites the files of another."""
+    orders = typed_orders(read_table(spark, f"{data_dir}/sf0.001", ORDERS))
+    path, month = f"{scratch_dir}/orders", F.date_format("purchase_ts", "yyyy-MM")
+    merge_into(spark, path, orders, ["order_id"], bucket=month)
+    files = {p: p.stat().st_mtime_ns for p in Path(path).rglob("*.parquet")}
+    # Whoever reads one of these now fails, as they hold no Parquet any more.
+    broken = [p for p in files if "_bucket=2017-11" in str(p)]
+    for p in broken:
+        p.write_bytes(b"not a table")
+        p.with_name(f".{p.name}.crc").unlink(missing_ok=True)
+        files[p] = p.stat().st_mtime_ns
+    batch = orders.filter(month == "2018-03").withColumn("carrier", F.lit("another"))
+    done = merge_into(spark, path, batch, ["order_id"], bucket=month)
+    assert done == {"inserted_or_updated": batch.count(), "buckets_rewritten": 1} and broken
+    after = {p: p.stat().st_mtime_ns for p in Path(path).rglob("*.parquet")}
+    assert {p for p in files.items() ^ after.items() if "_bucket=2018-03" not in str(p[0])} == set()
+    stored = spark.read.schema(orders.withColumn("_bucket", month).schema).parquet(path).filter("_bucket = '2018-03'")
+    assert [tuple(row) for row in stored.select("carrier").distinct().collect()] == [("another",)]
+
+
+def test_readers_never_miss_a_stored_table(spark, scratch_dir):
+    """A reader that opens the newest version between and during writes finds one whole table each time."""
+    publish_version(spark, spark.range(100), scratch_dir)
+    stop, sizes = threading.Event(), []
+
+    def read():
+        while not stop.is_set():
+            sizes.append(read_latest(spark, scratch_dir).count())
+
+    reader = threading.Thread(target=read)
+    reader.start()
+    for n in range(2, 8):
+        publish_version(spark, spark.range(100 * n).repartition(5), scratch_dir)
+    stop.set()
+    reader.join()
+    assert sizes == sorted(sizes) and {size % 100 for size in sizes} == {0} and len(set(sizes)) > 1
+    # What a stopped writer left behind doesn't count.
+    Path(scratch_dir, "version=9").mkdir()
+    assert read_latest(spark, scratch_dir).count() == 700
