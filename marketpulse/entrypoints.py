@@ -19,7 +19,7 @@ from marketpulse.operators.views import order_revenue as _order_revenue
 from marketpulse.operators.views import payment_summary
 from marketpulse.plans import (
     alert_board, alerts, analyses, approximate, baskets, categories, complaints, customers, dashboard, geo, kpis, landing,
-    late_risk, payments, reviews, sales,
+    late_risk, payments, reviews, sales, sellers, trained_sentiment,
 )
 from marketpulse.plans import sentiment as sent
 from marketpulse.plans.bundle import run_report_bundle
@@ -488,3 +488,20 @@ def cohort_retention(spark, root):
 def complaint_terms(spark, root):
     """How much more often each word is in low-scored reviews than in high-scored ones."""
     return complaints.complaint_terms(typed_reviews(t.read_table(spark, root, t.REVIEWS)))
+
+
+def seller_scorecard(spark, root):
+    """Sales, delivery timing and reviews per seller."""
+    return sellers.seller_scorecard(
+        t.read_table(spark, root, t.ITEMS), t.read_table(spark, root, t.SELLERS), _fact(spark, root, geography=False))
+
+
+def payment_reconciliation(spark, root):
+    """Orders whose payments don't match the price of their items."""
+    return payments.payment_reconciliation(_m(spark, root))
+
+
+def train_sentiment_model(spark, root):
+    """Labels of the reviews since May 2018 from a model of the scored ones before."""
+    return trained_sentiment.train_sentiment_model(
+        spark, t.read_table(spark, root, t.REVIEWS), new_run_dir(spark, "train_sentiment_model"))

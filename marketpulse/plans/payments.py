@@ -7,7 +7,7 @@ a table at order grain and never multiplies rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketpulse.functions.dates import REPORT_YEARS, in_range
@@ -145,3 +145,48 @@ SELECT uf, primary_payment_type, orders,
        {rdiv('orders', 'sum(orders) OVER (PARTITION BY uf)', mult=100)} AS pct_orders
 FROM s
 """)
+
+
+def payment_reconciliation(m: Marketplace) -> DataFrame:
+    """Orders whose payments and items don't add up to the same amount, with what is wrong.
+
+    An order that only one of the tables knows counts too. A missing amount makes its sum unknown.
+    """
+    def total(rows: DataFrame, amount: Column, name: str) -> DataFrame:
+        known = F.count(amount) == F.count(F.lit(1))
+        return rows.groupBy("order_id").agg(F.lit(True).alias(f"has_{name}"), to_money(F.when(known, F.sum(amount))).alias(f"{name}_brl"))
+
+    due = total(m.items, F.col("price") + F.col("freight_value"), "due")
+    paid = total(m.payments, F.col("payment_value"), "paid")
+    both = m.orders().select("order_id", "order_status").join(due, "order_id", "full").join(paid, "order_id", "full")
+    # Without rows a sum is 0, with an unknown amount NULL.
+    sums = {f"{name}_brl": F.when(F.col(f"has_{name}"), F.col(f"{name}_brl")).otherwise(to_money(F.lit(0))) for name in ("due", "paid")}
+    difference = F.col("paid_brl") - F.col("due_brl")
+    issue = (
+        F.when(F.col("has_paid").isNull(), "no payment").when(F.col("has_due").isNull(), "no items")
+        .when(difference.isNull(), "unknown").when(difference < 0, "underpaid").otherwise("overpaid"))
+    return both.withColumns(sums).filter(difference.isNull() | (difference != 0)).select(
+        "order_id", "order_status", "due_brl", "paid_brl", to_money(difference).alias("difference_brl"), issue.alias("issue"))
+
+
+PAYMENT_RECONCILIATION_SQL = with_typed("""
+, due AS (
+  SELECT order_id, CASE WHEN count(price + freight_value) = count(*) THEN sum(price + freight_value) END AS due
+  FROM order_items GROUP BY order_id
+),
+paid AS (
+  SELECT order_id, CASE WHEN count(payment_value) = count(*) THEN sum(payment_value) END AS paid
+  FROM (SELECT DISTINCT ON (order_id, payment_sequential) * FROM order_payments) GROUP BY order_id
+),
+ids AS (SELECT order_id FROM o UNION SELECT order_id FROM due UNION SELECT order_id FROM paid),
+sums AS (
+  SELECT i.order_id, o.order_status, d.order_id IS NULL AS no_items, p.order_id IS NULL AS no_payment,
+         CASE WHEN d.order_id IS NULL THEN 0 ELSE due END AS due, CASE WHEN p.order_id IS NULL THEN 0 ELSE paid END AS paid
+  FROM ids i LEFT JOIN o USING (order_id) LEFT JOIN due d ON d.order_id = i.order_id LEFT JOIN paid p ON p.order_id = i.order_id
+)
+SELECT order_id, order_status, CAST(due AS DECIMAL(18,2)) AS due_brl, CAST(paid AS DECIMAL(18,2)) AS paid_brl,
+       CAST(paid - due AS DECIMAL(18,2)) AS difference_brl,
+       CASE WHEN no_payment THEN 'no payment' WHEN no_items THEN 'no items' WHEN paid - due IS NULL THEN 'unknown'
+            WHEN paid < due THEN 'underpaid' ELSE 'overpaid' END AS issue
+FROM sums WHERE paid IS DISTINCT FROM due OR paid IS NULL
+""")
