@@ -197,17 +197,40 @@ def publish_translated_sentiment(spark: SparkSession, raw: DataFrame, out_dir: s
                                  translator_factory: Callable[[], object] = GlossaryTranslator,
                                  classifier_factory: Callable[[], object] = LexiconPromptClassifier,
                                  *, requests_per_second: float | None = None,
-                                 tasks: int | None = None) -> dict[str, str]:
+                                 tasks: int | None = None, chunks: int = 8) -> dict[str, str]:
     """Run the translated labeling once and store its outputs under `out_dir`.
 
     Writes `labels` (Parquet, with fallback flags), `labels_csv` (the five
     columns as CSV with a header), `label_counts` and `fallbacks`, the rows
     that used a fallback.
+
+    The hosted models' replies are kept in `replies`, by review and a digest of its text, and
+    committed in `chunks` parts. A rerun after a stop, or with a newer export, asks the models only about
+    reviews and texts that have no reply yet.
     """
-    labeled = translated_review_sentiment(
-        raw, translator_factory, classifier_factory, with_status=True,
-        requests_per_second=requests_per_second, tasks=tasks,
-    )
+    keys = [*REVIEW_KEYS, "text_digest"]
+    asked = drop_blank_reviews(raw).withColumn("text_digest", F.sha2("review_comment_message", 256))
+    replies, todo_path = f"{out_dir}/replies", f"{out_dir}/_todo/{uuid.uuid4().hex}"
+
+    def answered(part: DataFrame) -> DataFrame:
+        labeled = translated_review_sentiment(
+            part, translator_factory, classifier_factory, with_status=True,
+            requests_per_second=requests_per_second, tasks=tasks)
+        return labeled.join(part.select(*keys), list(REVIEW_KEYS))
+
+    schema = answered(asked).schema
+    todo = asked
+    if path_exists(spark, replies):
+        todo = asked.join(spark.read.schema(schema).parquet(replies).select(*keys), keys, "left_anti")
+    staged = todo.withColumn("_chunk", F.pmod(F.xxhash64(*keys), F.lit(chunks)).cast("int"))
+    try:
+        staged.write.partitionBy("_chunk").parquet(todo_path)
+        for chunk in range(chunks):
+            part = spark.read.schema(staged.schema).parquet(todo_path).filter(F.col("_chunk") == chunk).drop("_chunk")
+            answered(part).write.mode("append").parquet(replies)
+    finally:
+        remove_own_dir(spark, todo_path)
+    labeled = spark.read.schema(schema).parquet(replies).join(asked.select(*keys), keys, "left_semi").drop("text_digest")
     path = f"{out_dir}/labels"
     labeled.write.mode("overwrite").parquet(path)
     stored = spark.read.parquet(path)
