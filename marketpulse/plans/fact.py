@@ -83,7 +83,8 @@ def publish_order_fact(spark: SparkSession, fact: DataFrame, path: str) -> DataF
     """Write the fact partitioned by purchase month (yyyy-MM) for BI tools and
     return it read back with the fact's columns."""
     publish_table(
-        fact.withColumn("purchase_month", F.date_format("purchase_ts", "yyyy-MM")),
+        # Each month goes to a few tasks, or every task would write a file for every month.
+        fact.withColumn("purchase_month", F.date_format("purchase_ts", "yyyy-MM")).hint("rebalance", "purchase_month"),
         path,
         partition_by=("purchase_month",),
     )

@@ -28,6 +28,9 @@ VOCABULARY = 20_000
 #: How many reviews the pull of all weights towards zero weighs as much as.
 PRIOR_REVIEWS = 5
 
+#: Times that the fit goes over all reviews at most; the labels hardly change after the first twenty.
+PASSES = 30
+
 _LETTERS = re.compile(r"[^\W\d_]+")
 
 
@@ -70,7 +73,8 @@ def fit_weights(spark: SparkSession, reviews: DataFrame) -> DataFrame:
     found = []
     if len(counts) > 1 and not rows.filter(F.size("terms") > 0).isEmpty():
         counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY, binary=True).fit(rows)
-        model = LogisticRegression(family="multinomial", regParam=PRIOR_REVIEWS / total).fit(counter.transform(rows))
+        model = LogisticRegression(
+            family="multinomial", regParam=PRIOR_REVIEWS / total, maxIter=PASSES, tol=1e-4).fit(counter.transform(rows))
         matrix, known = model.coefficientMatrix.toArray(), model.numClasses
         # A label that no review has gets no weights, and a start that it can't win from.
         start = [float(x) for x in model.interceptVector] + [-1e3] * (len(LABELS) - known)
@@ -91,7 +95,8 @@ def train_sentiment_model(spark: SparkSession, raw: DataFrame, out_dir: str, lab
     """
     typed = typed_reviews(raw).select(*REVIEW_KEYS, score_label(F.col("review_score")).alias("label"),
                                       F.col("review_creation_date").alias("day"))
-    reviews = clean_reviews(raw).join(typed, list(REVIEW_KEYS))
+    # Stored, as the fit reads the reviews several times.
+    reviews = publish_and_read(spark, clean_reviews(raw).join(typed, list(REVIEW_KEYS)), f"{out_dir}/reviews")
     past = F.coalesce(F.col("day") < F.lit(labeled_from).cast("date"), F.lit(False))
     learned = reviews.filter(past & F.col("label").isNotNull())
     weights = publish_and_read(spark, fit_weights(spark, learned), f"{out_dir}/weights")
