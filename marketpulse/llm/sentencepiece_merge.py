@@ -4,7 +4,8 @@ A text is cut where no piece of the vocabulary can span: before white space that
 follows other characters, and around line breaks. Within such a part, an agenda
 of adjacent symbol pairs is kept in order of score, and the best pair is merged
 until none is left. Parts recur, so each worker remembers their ids. The new parts
-of each block of texts are also encoded with the sentencepiece library in one call.
+of each block of texts are also encoded with the sentencepiece library in one call,
+and a job stops if the two differ.
 """
 
 from __future__ import annotations
@@ -40,7 +41,7 @@ class MergeEncoder(dict):
 
     def __init__(self, model: bytes):
         super().__init__()
-        self.chars = self.differing = 0
+        self.chars = 0
         self.library = library = sentencepiece.SentencePieceProcessor(model_proto=model)
         ids = range(library.get_piece_size())
         plain = [i for i in ids if not (library.is_control(i) or library.is_unknown(i) or library.is_byte(i))]
@@ -82,7 +83,7 @@ class MergeEncoder(dict):
         return ids
 
     def learn(self, parts: list[str]) -> None:
-        """Work out the ids of parts and check them against the library, whose answer stands.
+        """Work out the ids of parts, and stop if the library gives others.
 
         A part is what follows a space, or it starts with a line break.
         """
@@ -92,8 +93,9 @@ class MergeEncoder(dict):
             else:
                 own = self.merged(SPACE + part.replace(" ", SPACE))
                 theirs = theirs or own  # the library gives no ids for an empty text
-            self.differing += own != theirs
-            self[part] = array("I", theirs).tobytes()
+            if own != theirs:
+                raise ValueError(f"the sentencepiece library encodes {part[:100]!r} differently")
+            self[part] = array("I", own).tobytes()
             self.chars += len(part)
 
     def split(self, text: str) -> list[str]:

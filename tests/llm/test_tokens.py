@@ -33,11 +33,13 @@ def test_ids_and_texts_equal_the_library(spark, model_path):
         assert row.decoded == library.decode(ids)
 
 
-def test_own_merges_agree_with_the_library(model_path):
+def test_the_merged_ids_are_stored_and_a_difference_stops_the_job(model_path):
     with open(model_path, "rb") as file:
         own = MergeEncoder(file.read())
     own.encode([x or "" for x in TEXTS] + [prose(i, 50) for i in range(20)] + ["Ordinary words, merged one by one."])
-    assert own.differing == 0
+    own.merged = lambda part: [5]
+    with pytest.raises(ValueError, match="differently"):
+        own.encode(["unseenword"])
 
 
 def test_counts_equal_the_library_however_texts_are_cut(spark, model_path):
