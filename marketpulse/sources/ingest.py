@@ -101,8 +101,8 @@ def typed_customers(raw: DataFrame) -> DataFrame:
     )
 
 
-def typed_reviews(raw: DataFrame, keep_raw_score: bool = False) -> DataFrame:
-    """One typed row per (review_id, order_id); copies count once.
+def review_rows(raw: DataFrame, keep_raw_score: bool = False) -> DataFrame:
+    """Typed review rows, copies not yet collapsed.
 
     review_score is the integer score, NULL when the text is not an integer.
     NA tokens in the title and message become NULL; other text is kept byte
@@ -120,7 +120,12 @@ def typed_reviews(raw: DataFrame, keep_raw_score: bool = False) -> DataFrame:
     ]
     if keep_raw_score:
         cols.append(F.col("review_score").alias("review_score_text"))
-    return raw.dropDuplicates(list(REVIEW_KEYS)).select(*cols)
+    return raw.select(*cols)
+
+
+def typed_reviews(raw: DataFrame, keep_raw_score: bool = False) -> DataFrame:
+    """The rows of `review_rows`, one per (review_id, order_id); copies count once."""
+    return review_rows(raw.dropDuplicates(list(REVIEW_KEYS)), keep_raw_score)
 
 
 def review_scores(raw: DataFrame) -> DataFrame:

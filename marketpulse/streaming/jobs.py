@@ -25,10 +25,17 @@ from marketpulse.functions.dates import month_end
 from marketpulse.functions.text import parse_date, parse_int_score
 from marketpulse.plans.alerts import delay_tail_flags
 from marketpulse.plans.sentiment import DEFAULT_MODEL, clean_reviews, label_reviews
-from marketpulse.sources.ingest import ORDER_COLUMNS, REVIEW_KEYS, order_rows
+from marketpulse.sources.ingest import ORDER_COLUMNS, REVIEW_KEYS, order_rows, review_rows
 from marketpulse.sources.store import latest_version, publish_version, read_latest, remove_own_dir
 from marketpulse.sources.tables import ORDERS, RAW_SCHEMAS, REVIEWS, stream_path
 
+#: Highest score that opens a support case.
+MAX_COMPLAINT_SCORE = 2
+CASE_COLUMNS = (
+    "review_id", "order_id", "review_score", "review_comment_message", "review_creation_date",
+    "order_status", "purchase_ts", "carrier", "delay_days", "on_time",
+)
+
 
 def read_stream(spark: SparkSession, path: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream over a raw export with its declared schema, oldest files first."""
@@ -172,6 +179,26 @@ def stream_delay_tail_alert(spark: SparkSession, source: str, target: str, check
     return _run(writer, once)
 
 
+def stream_complaint_cases(spark: SparkSession, orders: str, reviews: str, target: str, checkpoint: str, *,
+                           once: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Append a case to `target` for each low-scored review once both it and its order have arrived.
+
+    Whichever comes first waits in the state for the other, however long that takes. Only low-scored reviews
+    are kept there. Copies on either side add nothing.
+    """
+    found = review_rows(read_stream(spark, reviews, REVIEWS, max_files_per_trigger))
+    low = found.filter(F.col("review_score").between(1, MAX_COMPLAINT_SCORE)).dropDuplicates(list(REVIEW_KEYS))
+    known = order_rows(read_stream(spark, orders, ORDERS, max_files_per_trigger)).dropDuplicates(["order_id"])
+    cases = low.join(known, "order_id").select(*CASE_COLUMNS)
+    writer = (
+        cases.writeStream.format("parquet")
+        .outputMode("append")
+        .option("checkpointLocation", checkpoint)
+        .option("path", target)
+    )
+    return _run(writer, once)
+
+
 def daily_score_table(spark: SparkSession, path: str) -> DataFrame:
     """The running daily score table, in day order."""
     return read_latest(spark, path).select("day", "reviews", "scores", "avg_score").orderBy("day")
@@ -189,6 +216,7 @@ __all__ = [
     "daily_score_table",
     "delay_tail_table",
     "read_stream",
+    "stream_complaint_cases",
     "stream_daily_review_score",
     "stream_delay_tail_alert",
     "stream_orders",

@@ -13,7 +13,7 @@ from marketpulse.functions.dates import ts_literal
 from marketpulse.operators.merge import merge_into, read_keyed
 from marketpulse.plans.alerts import alert_delay_tail
 from marketpulse.plans.approximate import approx_distinct_customers_by_month, delay_percentiles_by_state
-from marketpulse.sources.ingest import ORDER_COLUMNS, load_marketplace, typed_orders
+from marketpulse.sources.ingest import ORDER_COLUMNS, load_marketplace, typed_orders, typed_reviews
 from marketpulse.sources.store import publish_version, read_latest
 from marketpulse.sources.tables import ORDERS, REVIEWS, read_table
 from marketpulse.streaming import jobs as streams
@@ -89,6 +89,31 @@ def test_streaming_daily_score_matches_batch(spark, data_dir, scratch_dir):
         assert (got[d][2] is None and a is None) or abs(got[d][2] - a) < 1e-9
 
 
+def test_complaint_cases_open_whichever_side_comes_first(spark, data_dir, scratch_dir):
+    root = f"{data_dir}/odd"
+    orders, reviews = (read_table(spark, root, name).toPandas() for name in (ORDERS, REVIEWS))
+    schemas = {name: read_table(spark, root, name).schema for name in (ORDERS, REVIEWS)}
+
+    def cases(steps, name):
+        """The final table if the two exports arrive in `steps`; the query stops and restarts after each."""
+        base = f"{scratch_dir}/{name}"
+        for number, (table, rows) in enumerate(steps):
+            for each in (ORDERS, REVIEWS):
+                part = rows if each == table else rows.iloc[:0].reindex(columns=schemas[each].names)
+                spark.createDataFrame(part, schemas[each]).coalesce(1).write.parquet(f"{base}/{each}/{number}")
+            streams.stream_complaint_cases(spark, f"{base}/{ORDERS}/*", f"{base}/{REVIEWS}/*", f"{base}/out", f"{base}/ck")
+        return sorted(spark.read.parquet(f"{base}/out").select(*streams.CASE_COLUMNS).collect(), key=repr)
+
+    half, middle = len(orders) // 2, len(reviews) // 2
+    one = cases([(ORDERS, orders), (REVIEWS, reviews)], "orders_first")
+    # Here every order comes after its reviews or between them, and one part comes twice.
+    other = cases([(REVIEWS, reviews.iloc[middle:]), (ORDERS, orders.iloc[half:]), (ORDERS, orders.iloc[:half]),
+                   (REVIEWS, reviews)], "mixed")
+    kept = typed_reviews(read_table(spark, root, REVIEWS)).filter("review_score IN (1, 2)")
+    expected = kept.join(typed_orders(read_table(spark, root, ORDERS)), "order_id").select(*streams.CASE_COLUMNS)
+    assert one == other == sorted(expected.collect(), key=repr) and one
+
+
 def test_approx_distinct_within_bounds(spark, data_dir):
     root = f"{data_dir}/sf0.1"
     m = load_marketplace(spark, root)
