@@ -19,7 +19,7 @@ from marketpulse.operators.views import order_revenue as _order_revenue
 from marketpulse.operators.views import payment_summary
 from marketpulse.plans import (
     alert_board, alerts, analyses, approximate, baskets, categories, complaints, customers, dashboard, geo, kpis, landing,
-    late_risk, payments, reviews, sales, sellers, trained_sentiment,
+    late_risk, payments, reviews, routes, sales, score_drivers as drivers, sellers, trained_sentiment,
 )
 from marketpulse.plans import sentiment as sent
 from marketpulse.plans.bundle import run_report_bundle
@@ -505,3 +505,23 @@ def train_sentiment_model(spark, root):
     """Labels of the reviews since May 2018 from a model of the scored ones before."""
     return trained_sentiment.train_sentiment_model(
         spark, t.read_table(spark, root, t.REVIEWS), new_run_dir(spark, "train_sentiment_model"))
+
+
+def score_drivers(spark, root):
+    """How much each input moves the review score when the others stay equal."""
+    return drivers.score_drivers(_m(spark, root))
+
+
+def sentiment_route_comparison(spark, root, requests_per_second=REQUESTS_PER_SECOND):
+    """Labels of the original texts beside those of translations, per star score."""
+    return routes.sentiment_route_comparison(
+        spark, t.read_table(spark, root, t.REVIEWS), _labels(spark, root), f"{_facts_dir(spark, root)}/routes",
+        requests_per_second=requests_per_second)
+
+
+def streaming_complaint_cases(spark, root):
+    """Stream orders and reviews into the table of support cases and return it."""
+    run = new_run_dir(spark, "streaming_cases")
+    streams.stream_complaint_cases(
+        spark, t.table_path(root, t.ORDERS), t.table_path(root, t.REVIEWS), f"{run}/cases", f"{run}/checkpoint")
+    return spark.read.parquet(f"{run}/cases").select(*streams.CASE_COLUMNS)
