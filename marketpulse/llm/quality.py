@@ -1,15 +1,15 @@
 """Quality rules for documents, checked as a short-circuit cascade.
 
-Each rule's cost and the share of documents it rejects are estimated on a sample.
-The rule with the most rejections per cost comes first, and a document that one
-rule rejects is not tested by the rules after it. The order changes the time
-taken, never the verdict.
+Each rule's cost and the documents it rejects are estimated on a sample. The rule with
+the most rejections per cost comes first, then the one with the most among the documents
+that are left, and so on. A document that one rule rejects is not tested by the rules after it.
+The order changes the time taken, never the verdict.
 """
 
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +19,8 @@ from marketpulse.llm.documents import computed, own_columns, read_documents
 
 #: Rows at most on which costs and rejections are estimated.
 SAMPLE_ROWS = 2000
+#: How often a rule is evaluated on each of them, so that its own cost outweighs that of running a job.
+REPEATS = 10
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
@@ -33,6 +35,11 @@ class Rule:
     fails: Column
 
 
+def _base_failed() -> Column:
+    words = F.col("_n_words")
+    return (words < MIN_WORDS) | (F.col("_n_repeat_words") * 100 > words * MAX_REPEATED_PERCENT)
+
+
 def _words(text: Column) -> Column:
     return F.filter(F.split(text, _GAP), lambda w: w != "")
 
@@ -88,23 +95,47 @@ def default_rules() -> list[Rule]:
     ]
 
 
-def ordered(rules: Sequence[Rule], docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
-    """The rules by rejections per second on a sample of `docs`, most first.
+def by_rejections_per_cost(rejects: Sequence[Sequence[bool]], costs: Sequence[float]) -> list[int]:
+    """The order of rules, given which of them reject each sampled row.
+
+    A rule's rejections are counted on the rows that reach it. Ties go to the cheaper rule.
+    """
+    order: list[int] = []
+    while len(order) < len(costs):
+        left = [i for i in range(len(costs)) if i not in order]
+        order.append(max(left, key=lambda i: (sum(row[i] for row in rejects) / costs[i], -costs[i])))
+        rejects = [row for row in rejects if not row[order[-1]]]
+    return order
+
+
+def seconds(rule: Rule, sample: DataFrame) -> float:
+    """The time that `rule` takes on `sample`, beyond that of reading it."""
+    repeated = sample.withColumn("_again", F.explode(F.sequence(F.lit(1), F.lit(REPEATS))))
+
+    def taken(fails: Column) -> float:
+        started = time.perf_counter()
+        repeated.agg(F.count("_text"), F.count_if(fails)).collect()
+        return time.perf_counter() - started
+
+    return max(taken(rule.fails) - taken(F.col("_n_words") < 0), 1e-3)
+
+
+def ordered(rules: Sequence[Rule], docs: DataFrame, sample_rows: int = SAMPLE_ROWS,
+            cost: Callable[[Rule, DataFrame], float] = seconds) -> list[Rule]:
+    """The rules in the order that rejects most for the least cost on a sample of `docs`.
 
-    The sample is drawn from all partitions and holds at most `sample_rows` rows.
+    The sample is drawn from all partitions and holds at most `sample_rows` rows. Those
+    that fail before any rule don't count.
     """
     total = docs.count()
     if not total:
         return list(rules)
-    sample = measured(docs.select("text").sample(min(1.0, sample_rows / total), seed=1).limit(sample_rows)).cache()
-    n = max(sample.count(), 1)
-    rated = []
-    for rule in rules:
-        started = time.perf_counter()
-        rejected = sample.filter(rule.fails).count()
-        rated.append((-(rejected / n) / (time.perf_counter() - started), rule.name, rule))
+    drawn = docs.select("text").sample(min(1.0, sample_rows / total), seed=1).limit(sample_rows)
+    sample = computed(measured(drawn)).filter(~_base_failed()).cache()
+    rejects = sample.select(*(F.coalesce(rule.fails, F.lit(False)).alias(f"r{i}") for i, rule in enumerate(rules))).collect()
+    costs = [cost(rule, sample) for rule in rules]
     sample.unpersist()
-    return [rule for *_, rule in sorted(rated, key=lambda x: x[:2])]
+    return [rules[i] for i in by_rejections_per_cost(rejects, costs)]
 
 
 def cascade(rules: Sequence[Rule]) -> Column:
@@ -122,20 +153,21 @@ def judged(docs: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
     MAX_REPEATED_PERCENT percent of the words are repeated, fail before any rule.
     """
     rules = ordered(default_rules() if rules is None else rules, docs)
-    rows = measured(docs).withColumn(
-        "_base_failed",
-        (F.col("_n_words") < MIN_WORDS) | (F.col("_n_repeat_words") * 100 > F.col("_n_words") * MAX_REPEATED_PERCENT))
+    rows = measured(docs).withColumn("_base_failed", _base_failed())
     return rows.withColumn("_kept", F.when(F.col("_base_failed"), False).otherwise(cascade(rules)))
 
 
 def kept_documents(docs: DataFrame) -> DataFrame:
-    """The documents that pass all rules, with their columns unchanged."""
+    """The documents that pass all rules, with their columns unchanged.
+
+    NULL, empty and very short texts fail. Repeated rows are judged alike, so all stay or none. No rows give no rows.
+    """
     rows = docs.select(F.struct(own_columns(docs)).alias("_row"), F.col("text"))
     return computed(judged(rows)).filter("_kept").select("_row.*")
 
 
 def quality_report(docs: DataFrame) -> DataFrame:
-    """One row per document: its counts and the verdict."""
+    """One row per row of `docs`: its counts and the verdict. A NULL text has counts of 0 and fails."""
     return judged(docs.select("doc_id", "text")).select(
         "doc_id", F.col("_n_words").alias("n_words"), F.col("_word_chars").alias("word_chars"),
         F.col("_n_symbols").alias("n_symbols"), F.col("_n_dup_lines").cast("long").alias("n_dup_lines"),

@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from marketpulse.llm import quality
 from tests.llm.corpus import documents, odd_texts, prose, with_odd_columns
 
@@ -40,6 +42,25 @@ def test_order_of_rules_does_not_change_verdicts(spark):
     assert rows.filter(quality.cascade(one) != quality.cascade(other)).count() == 0
 
 
+def test_rules_are_ordered_by_what_they_reject_for_their_cost(spark):
+    # The second rule rejects most, but all of that is left to it only if the third hasn't been there.
+    rejects = [(False, True, True)] * 6 + [(True, False, False)] * 2 + [(False, True, False)]
+    assert quality.by_rejections_per_cost(rejects, [1, 7, 2]) == [2, 0, 1]
+    assert quality.by_rejections_per_cost(rejects, [1, 1, 2]) == [1, 0, 2]
+    assert quality.by_rejections_per_cost([], [3, 1, 2]) == [1, 2, 0]
+
+    rules = quality.default_rules()
+    symbols = " ".join(f"#{i} ${i} |{i}" for i in range(40))
+    docs = documents(spark, ["", "a b c " * 40] * 9 + [f"{symbols} {prose(i, 60)}" for i in range(9)] + [prose(i, 60) for i in range(9)])
+    costs = {rule.name: i + 1 for i, rule in enumerate(reversed(rules))}
+    found = quality.ordered(rules, docs, cost=lambda rule, sample: costs[rule.name])
+    # Few letters costs less than many symbols and rejects the same texts; all other rules reject none that reach them.
+    assert [r.name for r in found] == ["few letters", "much markup", "odd word length", "repeated lines", "many symbols"]
+    slow = quality.Rule("slow", F.length(F.regexp_replace(F.repeat("_text", F.lit(50)), "[aeiou]+x", "")) < 0)
+    sample = quality.measured(docs).cache()
+    assert quality.seconds(slow, sample) > quality.seconds(quality.Rule("fast", F.col("_n_symbols") < 0), sample)
+
+
 def test_filter_keeps_clean_rows_with_their_columns(spark):
     docs = with_odd_columns(documents(spark, [prose(1, 80), None, "a b c " * 40, prose(1, 80)]))
     kept = quality.kept_documents(docs)
