@@ -19,7 +19,8 @@ from marketpulse.operators.views import order_revenue as _order_revenue
 from marketpulse.operators.views import payment_summary
 from marketpulse.plans import (
     alert_board, alerts, analyses, approximate, baskets, categories, complaints, customers, dashboard, geo, kpis, landing,
-    late_risk, payments, reviews, routes, sales, score_drivers as drivers, sellers, trained_sentiment,
+    late_risk, payments, reviews, routes, sales, score_drivers as drivers, sellers, slices,
+    trained_sentiment,
 )
 from marketpulse.plans import sentiment as sent
 from marketpulse.plans.bundle import run_report_bundle
@@ -525,3 +526,13 @@ def streaming_complaint_cases(spark, root):
     streams.stream_complaint_cases(
         spark, t.table_path(root, t.ORDERS), t.table_path(root, t.REVIEWS), f"{run}/cases", f"{run}/checkpoint")
     return spark.read.parquet(f"{run}/cases").select(*streams.CASE_COLUMNS)
+
+
+def geo_breakdown_installments_state(spark, root):
+    """Sales, orders and shares of each state within each installment count."""
+    return slices.geo_breakdown(_fact(spark, root), "max_installments")
+
+
+def geo_breakdown_month_city(spark, root):
+    """Sales, orders and shares of each city within each purchase month."""
+    return slices.geo_breakdown(_fact(spark, root), "month_end", "city")

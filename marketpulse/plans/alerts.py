@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketpulse.functions.dates import month_end
@@ -22,6 +22,10 @@ from marketpulse.sources.ingest import Marketplace
 _WIDE = "decimal(38,0)"
 
 
+def _fraction(value: Fraction) -> tuple[Column, Column]:
+    return F.lit(value.numerator).cast(_WIDE), F.lit(value.denominator).cast(_WIDE)
+
+
 def delay_tail_counts(orders: DataFrame, days: int = 20) -> DataFrame:
     """Orders and long-delay orders per purchase month, for typed delivered
     orders with a delivery date."""
@@ -171,12 +175,12 @@ def alert_price_sentiment(fact: DataFrame) -> DataFrame:
     ).orderBy("month_end")
 
 
-def alert_region_hotspot(fact: DataFrame, level: str = "state", min_orders: int = 30) -> DataFrame:
-    """Flag states or cities whose mean delay and negative share both exceed
-    the values over all their delivered orders.
+def alert_region_hotspot(fact: DataFrame, level: str = "state", min_orders: int = 30,
+                         delay: float | None = None, negative_pct: float | None = None) -> DataFrame:
+    """Flag states or cities whose mean delay and negative share both exceed their thresholds.
 
-    The thresholds are the same measures over the whole scope, taken from
-    the summed parts of all groups.
+    `delay` is in days and `negative_pct` in percent. A threshold that isn't given is the same
+    measure over all delivered orders, taken from the summed parts of all groups.
     """
     keys = ["uf"] if level == "state" else ["uf", "city"]
     g = regional_measures(fact, level)
@@ -192,6 +196,10 @@ def alert_region_hotspot(fact: DataFrame, level: str = "state", min_orders: int
     tds, tdn = F.col("t_delay_sum").cast(_WIDE), F.col("t_delay_n").cast(_WIDE)
     ng, lb = F.col("neg").cast(_WIDE), labeled().cast(_WIDE)
     tng, tlb = F.col("t_neg").cast(_WIDE), F.col("t_lab").cast(_WIDE)
+    if delay is not None:
+        tds, tdn = _fraction(Fraction(str(delay)))
+    if negative_pct is not None:
+        tng, tlb = _fraction(Fraction(str(negative_pct)) / 100)
     above_delay = (dn > 0) & (tdn > 0) & (ds * tdn > tds * dn)
     above_neg = (lb > 0) & (tlb > 0) & (ng * tlb > tng * lb)
     flag = F.coalesce((F.col("orders") >= min_orders) & above_delay & above_neg, F.lit(False))
