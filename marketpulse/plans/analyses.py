@@ -391,3 +391,121 @@ SELECT ob AS orders_below, coalesce(nb, 0) AS scores_below,
        CASE WHEN nb <> 0 AND na <> 0 THEN {rdiv('sb * na - sa * nb', 'nb * na', dtype='DECIMAL(4,2)')} END AS score_drop
 FROM g
 """)
+
+# Delivered orders with their reviews, labels and prices. The labels are a view `review_labels` with the
+# order_id and sentiment_label of each labeled review, as no SQL can state what a text model answers.
+_LABELED_CTES = """
+, rs AS (
+  SELECT order_id, count(*) AS reviews, sum(score) AS score_sum, count(score) AS score_count FROM r GROUP BY order_id
+),
+l AS (
+  SELECT order_id, count(*) FILTER (WHERE sentiment_label = 'negative') AS neg,
+         count(*) FILTER (WHERE sentiment_label = 'positive') AS pos, count(sentiment_label) AS labeled
+  FROM review_labels GROUP BY order_id
+),
+it AS (SELECT order_id, sum(price) AS price_sum, count(price) AS price_n FROM i GROUP BY order_id),
+d AS (
+  SELECT o.*, uf, city, primary_payment_type, max_installments, ps.order_id IS NOT NULL AS paid, price_sum, price_n,
+         coalesce(reviews, 0) AS reviews, coalesce(score_sum, 0) AS score_sum, coalesce(score_count, 0) AS score_count,
+         coalesce(neg, 0) AS neg, coalesce(pos, 0) AS pos, coalesce(labeled, 0) AS labeled
+  FROM o LEFT JOIN c USING (customer_id) LEFT JOIN ps USING (order_id) LEFT JOIN rs USING (order_id)
+    LEFT JOIN l USING (order_id) LEFT JOIN it USING (order_id)
+  WHERE order_status = 'delivered'
+)
+"""
+_AVG_SCORE = rdiv("sum(score_sum)", "sum(score_count)", dtype="DECIMAL(4,2)") + " AS avg_score"
+_AVG_DELAY = rdiv("sum(delay_days)", "count(delay_days)", dtype="DECIMAL(9,2)") + " AS avg_delay_days"
+_PCT_NEGATIVE = rdiv("sum(neg)", "sum(labeled)", mult=100) + " AS pct_negative"
+_AVG_SENTIMENT = "CASE WHEN sum(labeled) > 0 THEN CAST(sum(pos) - sum(neg) AS DOUBLE) / sum(labeled) END AS avg_sentiment"
+
+SENTIMENT_BY_DELIVERY_SQL = with_typed(_LABELED_CTES + f"""
+SELECT dimension, dim_value, count(*) AS orders, {_AVG_DELAY},
+       {rdiv('count(*) FILTER (WHERE on_time)', 'count(on_time)', mult=100)} AS pct_on_time,
+       CAST(sum(reviews) AS BIGINT) AS reviews, {_AVG_SCORE}, {_AVG_SENTIMENT}, {_PCT_NEGATIVE}
+FROM (
+  SELECT 'state' AS dimension, uf AS dim_value, * FROM d UNION ALL
+  SELECT 'carrier', carrier, * FROM d UNION ALL
+  SELECT 'month', strftime(purchase_ts, '%Y-%m'), * FROM d
+) GROUP BY ALL
+""")
+
+
+def _score_by_sql(group: str, scope: str) -> str:
+    """Review measures of the delivered orders in `scope`, by the column `group` of x."""
+    shift = rdiv("sum(score_sum) * any_value(tn) - any_value(ts) * sum(score_count)", "sum(score_count) * any_value(tn)",
+                 dtype="DECIMAL(4,2)")
+    return with_typed(_LABELED_CTES + f"""
+, x AS (
+  SELECT *, CASE WHEN max_installments <= 1 THEN 'up to 1' WHEN max_installments <= 3 THEN '2-3'
+                 WHEN max_installments <= 6 THEN '4-6' WHEN max_installments > 6 THEN '7+' END AS installment_band
+  FROM d WHERE {scope}
+)
+SELECT {group}, count(*) AS orders, CAST(sum(reviews) AS BIGINT) AS reviews, {_AVG_SCORE},
+       {shift} AS score_shift, {_AVG_SENTIMENT}, {_PCT_NEGATIVE}
+FROM x, (SELECT sum(score_sum) AS ts, sum(score_count) AS tn FROM x)
+GROUP BY {group}
+""")
+
+
+SENTIMENT_BY_PAYMENT_TYPE_SQL = _score_by_sql("primary_payment_type", "primary_payment_type IS NOT NULL")
+SENTIMENT_BY_INSTALLMENTS_SQL = _score_by_sql("installment_band", "paid")
+
+SENTIMENT_BY_DELAY_BIN_SQL = with_typed(_LABELED_CTES + f"""
+SELECT CASE WHEN delay_days < 5 THEN '0-4' WHEN delay_days < 10 THEN '5-9' WHEN delay_days < 15 THEN '10-14'
+            WHEN delay_days < 20 THEN '15-19' ELSE '20+' END AS delay_bin,
+       count(*) AS orders, {_AVG_SCORE}, CAST(sum(labeled) AS BIGINT) AS labeled_reviews, {_AVG_SENTIMENT}, {_PCT_NEGATIVE}
+FROM d WHERE delay_days IS NOT NULL GROUP BY delay_bin
+""")
+
+PRICE_SCORE_TREND_SQL = with_typed(_LABELED_CTES + f"""
+SELECT month_end, {rdiv('sum(price_sum)', 'sum(price_n)', num_scale=2, dtype='DECIMAL(18,2)')} AS avg_price,
+       CAST(sum(reviews) AS BIGINT) AS reviews, {_AVG_SCORE}, {_PCT_NEGATIVE}
+FROM d GROUP BY month_end ORDER BY month_end
+""")
+
+ALERT_PRICE_SENTIMENT_SQL = with_typed(_LABELED_CTES + f"""
+, g AS (
+  SELECT month_end, sum(price_sum) AS price, sum(price_n) AS n, sum(neg) AS neg, sum(labeled) AS labeled FROM d GROUP BY month_end
+),
+w AS (
+  SELECT g.*, g.price * b.n - b.price * g.n AS price_top, g.n * b.n AS price_bottom,
+         g.neg * b.labeled - b.neg * g.labeled AS neg_top, g.labeled * b.labeled AS neg_bottom
+  FROM g LEFT JOIN g b ON b.month_end = last_day(g.month_end - INTERVAL 1 MONTH)
+)
+SELECT month_end, {rdiv('price', 'n', num_scale=2, dtype='DECIMAL(18,2)')} AS avg_price,
+       {rdiv('price_top', 'price_bottom', num_scale=2, dtype='DECIMAL(18,2)')} AS price_lift,
+       {rdiv('neg', 'labeled', mult=100)} AS pct_negative, {rdiv('neg_top', 'neg_bottom', mult=100)} AS negative_lift,
+       coalesce(price_bottom > 0 AND neg_bottom > 0 AND price_top > 0 AND neg_top > 0, false) AS flag
+FROM w ORDER BY month_end
+""")
+
+
+def _regions_sql(body: str) -> str:
+    return with_typed(_LABELED_CTES + f"""
+, g AS (
+  SELECT uf, city, count(*) AS orders, {_AVG_DELAY}, {_PCT_NEGATIVE},
+         CAST(sum(delay_days) AS DOUBLE) / nullif(count(delay_days), 0) AS delay,
+         CAST(sum(neg) AS DOUBLE) / nullif(sum(labeled), 0) AS negative
+  FROM d WHERE uf IS NOT NULL AND city IS NOT NULL GROUP BY uf, city
+)
+{body}
+""")
+
+
+REGIONAL_RISK_RANK_CITIES_SQL = _regions_sql("""
+SELECT uf, city, orders, avg_delay_days, pct_negative, CAST(delay_rank AS INTEGER), CAST(negative_rank AS INTEGER),
+       CAST(delay_rank + negative_rank AS INTEGER) AS risk_score
+FROM (
+  SELECT *, rank() OVER (ORDER BY delay DESC NULLS LAST) AS delay_rank, rank() OVER (ORDER BY negative DESC NULLS LAST) AS negative_rank
+  FROM g WHERE orders >= 30
+) ORDER BY risk_score, uf, city LIMIT 10
+""")
+
+ALERT_REGION_HOTSPOT_CITIES_SQL = _regions_sql("""
+SELECT uf, city, orders, avg_delay_days, pct_negative,
+       coalesce(orders >= 30 AND delay > all_delay AND negative > all_negative, false) AS flag
+FROM g, (
+  SELECT CAST(sum(delay_days) AS DOUBLE) / count(delay_days) AS all_delay, CAST(sum(neg) AS DOUBLE) / sum(labeled) AS all_negative
+  FROM d WHERE uf IS NOT NULL AND city IS NOT NULL
+)
+""")
