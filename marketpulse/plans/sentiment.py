@@ -3,10 +3,10 @@ translate-then-classify variant, label counts and incremental upkeep.
 
 The sentiment fact holds one row per commented review: the stripped text, the
 numeric score, the raw date texts and the model's label, confidence and
-polarity. Building it scores each review once. Publishing writes it in
+polarity. Building it scores each review once. Publishing keeps the labels in
 chunks, each committed on its own, so a stopped run resumes and scores only
-reviews that are not written yet. The upsert scores only new reviews and
-reviews whose text changed.
+texts without a label. The upsert scores only new reviews and reviews whose
+text changed.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ from marketpulse.operators.sentiment import (
 )
 from marketpulse.sources.csv import write_csv
 from marketpulse.sources.ingest import REVIEW_KEYS
-from marketpulse.sources.store import checkpointed, remove_own_dir
+from marketpulse.sources.store import checkpointed, publish_and_read, remove_own_dir
 
 FACT_COLUMNS = (
     "review_id", "order_id", "review_score", "review_comment_message", "review_creation_date",
@@ -108,31 +108,40 @@ def publish_review_sentiment(
     """Build, store and export the sentiment fact under `out_dir`.
 
     Writes `fact` (Parquet), `fact_csv` (CSV with a header, text intact) and
-    `label_counts`. The fact is appended in `chunks` commits by key hash. A
-    rerun after a stop skips every review already in `fact`, so nothing is
-    scored twice.
+    `label_counts`, all for the reviews in `raw`. The model's answers are kept in
+    `labels`, by review and a digest of its text, and appended in `chunks` commits.
+    A rerun after a stop, or with a newer export, scores only reviews and texts
+    that have no label yet.
     """
-    fact_path = f"{out_dir}/fact"
+    fact_path, labels_path = f"{out_dir}/fact", f"{out_dir}/labels"
+    keys, digest = [*REVIEW_KEYS, "text_digest"], F.sha2("review_comment_message", 256)
     cleaned = clean_reviews(raw)
-    if path_exists(spark, fact_path):
+
+    def labels(part: DataFrame) -> DataFrame:
+        labeled = label_reviews(part, model_factory, batch_size, calls)
+        return labeled.withColumn("text_digest", digest).select(*keys, *MODEL_COLUMNS)
+
+    schema, unlabeled = labels(cleaned).schema, cleaned
+    if path_exists(spark, labels_path):
         # The declared schema makes a folder that a first, stopped commit left empty count as no rows.
-        schema = label_reviews(cleaned, model_factory, batch_size, calls).schema
-        done = spark.read.schema(schema).parquet(fact_path).select(*REVIEW_KEYS)
-        cleaned = cleaned.join(done, list(REVIEW_KEYS), "left_anti")
+        done = spark.read.schema(schema).parquet(labels_path).select(*keys)
+        unlabeled = cleaned.withColumn("text_digest", digest).join(done, keys, "left_anti").drop("text_digest")
     # The reviews still to score are staged once, partitioned by chunk, so
     # each chunk's commit reads only its own partition of the staged text.
     todo_path = f"{out_dir}/_todo/{uuid.uuid4().hex}"
     chunk = F.pmod(F.xxhash64(*REVIEW_KEYS), F.lit(chunks)).cast("int")
-    staged = cleaned.withColumn("_chunk", chunk)
+    staged = unlabeled.withColumn("_chunk", chunk)
     try:
         staged.write.partitionBy("_chunk").parquet(todo_path)
         todo = spark.read.schema(staged.schema).parquet(todo_path)
         for c in range(chunks):
             part = todo.filter(F.col("_chunk") == c).drop("_chunk")
-            label_reviews(part, model_factory, batch_size, calls).write.mode("append").parquet(fact_path)
+            labels(part).write.mode("append").parquet(labels_path)
     finally:
         remove_own_dir(spark, todo_path)
-    fact = spark.read.parquet(fact_path).select(*FACT_COLUMNS)
+    stored = spark.read.schema(schema).parquet(labels_path)
+    current = cleaned.withColumn("text_digest", digest).join(stored, keys).select(*FACT_COLUMNS)
+    fact = publish_and_read(spark, current, fact_path)
     write_csv(fact, f"{out_dir}/fact_csv")
     sentiment_label_counts(fact).write.mode("overwrite").parquet(f"{out_dir}/label_counts")
     return {

@@ -141,6 +141,19 @@ def test_changed_text_is_rescored(spark, scratch_dir):
     assert got == {"r1": "bom", "r2": "péssimo, ruim", "r3": "ótimo"}
 
 
+def test_published_fact_follows_a_newer_export(spark, data_dir, scratch_dir):
+    raw, calls = raw_reviews(spark, data_dir), spark.sparkContext.accumulator(0)
+    sent.publish_review_sentiment(spark, raw, scratch_dir, CueScorer, chunks=3)
+    (changed, _), (gone, _) = sorted(sent.clean_reviews(raw).select("review_id", "order_id").distinct().collect())[::50][:2]
+    # Made-up changes: one review has a new text and another is missing.
+    newer = raw.filter(F.col("review_id") != gone).withColumn("review_comment_message", F.when(
+        F.col("review_id") == changed, "péssimo, ruim").otherwise(F.col("review_comment_message")))
+    paths = sent.publish_review_sentiment(spark, newer, scratch_dir, CueScorer, chunks=5, calls=calls)
+    assert calls.value == newer.filter(F.col("review_id") == changed).select("review_id", "order_id").distinct().count()
+    expected = sent.review_sentiment_fact(newer, CueScorer)
+    assert sorted(spark.read.parquet(paths["fact"]).collect(), key=repr) == sorted(expected.collect(), key=repr)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01"])
 def test_one_python_node_per_model_step(spark, data_dir, folder):
     raw = raw_reviews(spark, data_dir, folder)
@@ -161,10 +174,9 @@ def test_stopped_run_goes_on_where_it_was(spark, data_dir, scratch_dir, monkeypa
     with pytest.raises(Exception, match="stopped"):
         sent.publish_review_sentiment(spark, raw, scratch_dir, CueScorer, chunks=4)
     monkeypatch.setattr(sent, "label_reviews", label)
-    fact = f"{scratch_dir}/fact"
-    before = spark.read.parquet(fact).count() if good_chunks else 0
+    before = spark.read.parquet(f"{scratch_dir}/labels").count() if good_chunks else 0
     sent.publish_review_sentiment(spark, raw, scratch_dir, CueScorer, chunks=4, calls=calls)
-    total = spark.read.parquet(fact).count()
+    total = spark.read.parquet(f"{scratch_dir}/fact").count()
     assert total == sent.clean_reviews(raw).count() and calls.value == total - before
 
 
