@@ -1,26 +1,29 @@
 """Run the sixteen sales, basket, payment and review reports in one job.
 
 The raw tables are staged once as Parquet with re-exported copies collapsed,
-so every report scans the staged tables (with filter pushdown and column
-pruning) instead of collapsing copies again. Each report is stored under
+beside a table of revenue per order, so no report collapses copies or sums up
+item rows again. Filters and column selection reach the staged tables. Each report is stored under
 its own folder, and the result lists the stored reports with their row
 counts.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketpulse.plans import baskets, geo, payments, reviews, sales
 from marketpulse.sources import tables as t
-from marketpulse.sources.ingest import Marketplace
+from marketpulse.sources.ingest import ORDER_KEYS, PAYMENT_KEYS, REVIEW_KEYS, Marketplace
+from marketpulse.sources.store import publish_and_read
 
 # Key columns whose equal rows are exact copies, per raw table.
 _COPY_KEYS = {
-    t.ORDERS: ["order_id"],
-    t.PAYMENTS: ["order_id", "payment_sequential"],
-    t.REVIEWS: ["review_id", "order_id"],
+    t.ORDERS: ORDER_KEYS,
+    t.PAYMENTS: PAYMENT_KEYS,
+    t.REVIEWS: REVIEW_KEYS,
 }
 
 REPORTS = (
@@ -44,14 +47,13 @@ REPORTS = (
 
 
 def stage_tables(spark: SparkSession, m: Marketplace, out_dir: str) -> Marketplace:
-    """Write the raw tables once with copies collapsed; a Marketplace over them."""
+    """Write the raw tables without copies, and the revenue per order; a Marketplace over them."""
     staged = {}
     for name, df in m.raw.items():
         keys = _COPY_KEYS.get(name)
-        path = f"{out_dir}/{name}"
-        (df.dropDuplicates(keys) if keys else df).write.mode("overwrite").parquet(path)
-        staged[name] = spark.read.parquet(path)
-    return Marketplace(staged)
+        staged[name] = publish_and_read(spark, df.dropDuplicates(list(keys)) if keys else df, f"{out_dir}/{name}")
+    once = Marketplace(staged, collapsed=True)
+    return replace(once, revenue=publish_and_read(spark, once.order_revenue, f"{out_dir}/order_revenue"))
 
 
 def run_report_bundle(spark: SparkSession, m: Marketplace, out_dir: str, reports=REPORTS) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from marketpulse.functions.dates import month_end
 from marketpulse.functions.numeric import pct, to_money
-from marketpulse.operators.views import order_revenue
 from marketpulse.plans.reference_sql import rdiv, with_typed
 from marketpulse.sources.ingest import Marketplace
 
@@ -42,7 +41,7 @@ def cohort_retention(m: Marketplace, persons: DataFrame) -> DataFrame:
     """
     month = month_end(F.col("purchase_ts"))
     per_id = (
-        m.delivered().join(order_revenue(m.items), "order_id", "left").groupBy("customer_id", month.alias("month"))
+        m.delivered().join(m.order_revenue, "order_id", "left").groupBy("customer_id", month.alias("month"))
         .agg(F.count(F.lit(1)).alias("orders"), F.sum("revenue_brl").alias("sales"))
     )
     known = F.col("person_id").isNotNull()

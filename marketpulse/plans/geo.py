@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marketpulse.functions.dates import REPORT_YEARS, in_range
 from marketpulse.functions.numeric import money_mean, money_pct, to_money
-from marketpulse.operators.views import order_revenue, payment_summary
+from marketpulse.operators.views import payment_summary
 from marketpulse.plans.reference_sql import rdiv, with_typed
 from marketpulse.sources.ingest import Marketplace
 
@@ -39,7 +39,7 @@ def top_states(m: Marketplace, start=REPORT_YEARS[0], end=REPORT_YEARS[1], k: in
     """
     o = m.delivered(in_range(F.col("purchase_ts"), start, end)).select("order_id", "customer_id")
     per_customer = (
-        o.join(order_revenue(m.items), "order_id")
+        o.join(m.order_revenue, "order_id")
         .groupBy("customer_id")
         .agg(F.sum("revenue_brl").alias("sales"))
     )
@@ -120,7 +120,7 @@ def geo_breakdown_payment_city(m: Marketplace) -> DataFrame:
     """Delivered revenue and orders per (primary payment type, state, city), with
     the city's share of the payment type."""
     o = m.delivered().select("order_id", "customer_id")
-    j = o.join(order_revenue(m.items), "order_id").join(payment_summary(m.payments), "order_id")
+    j = o.join(m.order_revenue, "order_id").join(payment_summary(m.payments), "order_id")
     per_customer = j.groupBy("customer_id", "primary_payment_type").agg(
         F.sum("revenue_brl").alias("sales"), F.count(F.lit(1)).alias("n")
     )

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from marketpulse.functions.dates import month_end
 from marketpulse.functions.numeric import mean_of_counts, money_mean, pct, to_money
-from marketpulse.operators.views import order_revenue
 from marketpulse.plans.reference_sql import rdiv, with_typed
 from marketpulse.sources.ingest import Marketplace
 
@@ -69,7 +68,7 @@ GROUP BY c.uf
 def average_order_value(m: Marketplace) -> DataFrame:
     """Revenue of delivered orders divided by those with revenue, per purchase month."""
     o = m.delivered().select("order_id", month_end(F.col("purchase_ts")).alias("month_end"))
-    j = o.join(order_revenue(m.items), "order_id", "left")
+    j = o.join(m.order_revenue, "order_id", "left")
     return (
         j.groupBy("month_end")
         .agg(F.count("revenue_brl").alias("orders_with_revenue"), to_money(F.sum("revenue_brl")).alias("s"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marketpulse.functions.dates import REPORT_YEARS, in_range
 from marketpulse.functions.numeric import money_pct, pct, to_money
-from marketpulse.operators.views import order_revenue, payment_summary
+from marketpulse.operators.views import payment_summary
 from marketpulse.plans.reference_sql import rdiv, with_typed
 from marketpulse.sources.ingest import Marketplace
 
@@ -50,7 +50,7 @@ FROM s ORDER BY orders DESC, primary_payment_type ASC NULLS LAST
 
 def payment_revenue_share(m: Marketplace, start=REPORT_YEARS[0], end=REPORT_YEARS[1]) -> DataFrame:
     """Whole item revenue of delivered orders credited to their primary payment type."""
-    j = _paid_orders(m, start, end).join(order_revenue(m.items), "order_id")
+    j = _paid_orders(m, start, end).join(m.order_revenue, "order_id")
     sums = j.groupBy("primary_payment_type").agg(to_money(F.sum("revenue_brl")).alias("revenue_brl"))
     total = F.sum("revenue_brl").over(Window.partitionBy())
     return sums.select(

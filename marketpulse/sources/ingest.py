@@ -26,12 +26,16 @@ from marketpulse.functions.text import (
     parse_int_score,
     parse_timestamp_ntz,
 )
+from marketpulse.operators.views import order_revenue
 from marketpulse.sources import tables as t
 
 ORDER_COLUMNS = (
     "order_id", "customer_id", "order_status", "purchase_ts", "delivered_ts",
     "estimated_ts", "carrier", "delay_days", "on_time",
 )
+PAYMENT_COLUMNS = ("order_id", "payment_sequential", "payment_type", "payment_installments", "payment_value")
+ORDER_KEYS = ("order_id",)
+PAYMENT_KEYS = ("order_id", "payment_sequential")
 REVIEW_KEYS = ("review_id", "order_id")
 
 
@@ -60,7 +64,7 @@ def typed_orders(raw: DataFrame, where: Column | None = None) -> DataFrame:
     rows = order_rows(raw)
     if where is not None:
         rows = rows.filter(where)
-    return rows.dropDuplicates(["order_id"])
+    return rows.dropDuplicates(list(ORDER_KEYS))
 
 
 def typed_items(raw: DataFrame) -> DataFrame:
@@ -77,9 +81,7 @@ def typed_items(raw: DataFrame) -> DataFrame:
 
 def typed_payments(raw: DataFrame) -> DataFrame:
     """One row per (order_id, payment_sequential); copies count once."""
-    return raw.select(
-        "order_id", "payment_sequential", "payment_type", "payment_installments", "payment_value",
-    ).dropDuplicates(["order_id", "payment_sequential"])
+    return raw.select(*PAYMENT_COLUMNS).dropDuplicates(list(PAYMENT_KEYS))
 
 
 def typed_products(raw: DataFrame) -> DataFrame:
@@ -128,11 +130,13 @@ def typed_reviews(raw: DataFrame, keep_raw_score: bool = False) -> DataFrame:
     return review_rows(raw.dropDuplicates(list(REVIEW_KEYS)), keep_raw_score)
 
 
-def review_scores(raw: DataFrame) -> DataFrame:
-    """Slim review rows for the score reports: keys, integer score, raw text."""
-    return raw.select("review_id", "order_id", "review_score").dropDuplicates(
-        list(REVIEW_KEYS)
-    ).select(
+def review_scores(raw: DataFrame, collapsed: bool = False) -> DataFrame:
+    """Slim review rows for the score reports: keys, integer score, raw text.
+
+    `collapsed` says that `raw` has no copies.
+    """
+    rows = raw.select("review_id", "order_id", "review_score")
+    return (rows if collapsed else rows.dropDuplicates(list(REVIEW_KEYS))).select(
         "review_id",
         "order_id",
         parse_int_score(F.col("review_score")).alias("score"),
@@ -142,9 +146,15 @@ def review_scores(raw: DataFrame) -> DataFrame:
 
 @dataclass
 class Marketplace:
-    """The six raw tables, with typed views built on demand."""
+    """The six raw tables, with typed views built on demand.
+
+    `collapsed` says that the tables have no re-exported copies, so the views need not
+    look for them. `revenue` is a stored table of revenue per order, if there is one.
+    """
 
     raw: dict[str, DataFrame]
+    collapsed: bool = False
+    revenue: DataFrame | None = None
 
     @property
     def spark(self) -> SparkSession:
@@ -153,7 +163,10 @@ class Marketplace:
 
     def orders(self, where: Column | None = None) -> DataFrame:
         """Typed orders, one per order_id, optionally filtered before collapsing."""
-        return typed_orders(self.raw[t.ORDERS], where)
+        if not self.collapsed:
+            return typed_orders(self.raw[t.ORDERS], where)
+        rows = order_rows(self.raw[t.ORDERS])
+        return rows if where is None else rows.filter(where)
 
     def delivered(self, where: Column | None = None) -> DataFrame:
         """Typed orders whose normalized status is 'delivered'."""
@@ -164,9 +177,15 @@ class Marketplace:
     def items(self) -> DataFrame:
         return typed_items(self.raw[t.ITEMS])
 
+    @property
+    def order_revenue(self) -> DataFrame:
+        """Revenue per order, from the stored table if there is one."""
+        return order_revenue(self.items) if self.revenue is None else self.revenue
+
     @property
     def payments(self) -> DataFrame:
-        return typed_payments(self.raw[t.PAYMENTS])
+        raw = self.raw[t.PAYMENTS]
+        return raw.select(*PAYMENT_COLUMNS) if self.collapsed else typed_payments(raw)
 
     @property
     def products(self) -> DataFrame:
@@ -178,11 +197,11 @@ class Marketplace:
 
     @property
     def reviews(self) -> DataFrame:
-        return typed_reviews(self.raw[t.REVIEWS])
+        return (review_rows if self.collapsed else typed_reviews)(self.raw[t.REVIEWS])
 
     @property
     def review_scores(self) -> DataFrame:
-        return review_scores(self.raw[t.REVIEWS])
+        return review_scores(self.raw[t.REVIEWS], self.collapsed)
 
     @property
     def raw_reviews(self) -> DataFrame:
