@@ -5,7 +5,9 @@ escapes, backslash escapes, base64 and compressed data) is unwrapped to further
 layers until no new one turns up. Bytes that are not UTF-8 stay in a layer as single
 surrogates, so text beside them is scanned and compressed data is not damaged; a layer seen before is not unwrapped
 again, so cycles end. Every finding is mapped back to all parts of the original
-text that it comes from.
+text that it comes from. Compressed data are unpacked and scanned in overlapping
+windows. Inside them, further compressed data of more than OVERLAP bytes can lie
+across the end of a window; what follows there is not unpacked.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ import re
 import zlib
 from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
+from hashlib import sha256
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +34,9 @@ HEX = re.compile("[0-9a-f]{16,}")
 #: Fewest characters of an assigned value and of an access key.
 ASSIGN_LENGTH, ACCESS_LENGTH = 12, 18
 MASK = "[secret]"
+#: Bytes of decompressed data that are scanned at once, how many of them are scanned again with the next ones, and
+#: how many are unpacked in one step.
+WINDOW, OVERLAP, PIECE = 1 << 23, 1 << 20, 1 << 16
 
 _KEYWORDS = ("passw", "secret", "token", "api")
 #: What may stand between an escape character and its code if the character is itself escaped, any number of
@@ -93,7 +99,7 @@ def _replaced(text: str, pattern: re.Pattern, decode: Callable[[str], str]) -> t
     return "".join([*parts, text[at:]]), origin
 
 
-def _text(raw: bytes) -> str:
+def _text(raw: bytes | bytearray) -> str:
     return raw.decode("utf-8", "surrogateescape")
 
 
@@ -128,31 +134,61 @@ def _from_base64(text: str, run: re.Match) -> Iterator[tuple[str, Mapping]]:
         part = part[:-1] if len(part) % 4 == 1 else part
         inner = _text(base64.b64decode(part + "=" * (-len(part) % 4)))
 
-        def origin(start: int, end: int, inner: str = inner, skipped: int = skipped) -> tuple[int, int]:
-            first = skipped + len(_raw(inner[:start])) * 4 // 3
-            last = skipped + (len(_raw(inner[:end])) * 4 - 1) // 3
+        def size(at: int, inner: str = inner) -> int:
+            return at if inner.isascii() else len(_raw(inner[:at]))
+
+        def origin(start: int, end: int, size: Callable[[int], int] = size, skipped: int = skipped) -> tuple[int, int]:
+            first = skipped + size(start) * 4 // 3
+            last = skipped + (size(end) * 4 - 1) // 3
             return lines[bisect_right(begins, first) - 1][0], lines[bisect_right(begins, last) - 1][1]
 
         yield inner, origin
 
 
+def _unpacked(raw: bytes, at: int) -> Iterator[tuple[bytes, int]]:
+    """What the gzip or zlib data at a position hold, piece by piece, each with how far the data were read by then.
+
+    Ends where the data do or where they are damaged.
+    """
+    stream, piece = zlib.decompressobj(zlib.MAX_WBITS | 32), b""
+    while at < len(raw) or piece:
+        given = raw[at:at + PIECE]
+        try:
+            piece = stream.decompress(given, PIECE)
+        except zlib.error:
+            return
+        at += len(given) - len(stream.unconsumed_tail) - len(stream.unused_data)
+        yield piece, at
+        if stream.eof:
+            if not raw.startswith(b"\x1f\x8b\x08", at):
+                return
+            stream = zlib.decompressobj(zlib.MAX_WBITS | 32)
+
+
 def _decompressed(text: str) -> Iterator[tuple[str, Mapping]]:
-    """What gzip and zlib data anywhere in a layer hold, also if their end is missing."""
+    """What gzip and zlib data anywhere in a layer hold, also if their end is missing.
+
+    Up to WINDOW bytes come as one layer. More come as several that overlap, so that a little
+    data that unpacks to very much fits in memory. A finding comes from the whole of the data.
+    """
     raw = _raw(text)
     for match in _PACKED.finditer(raw):
-        parts, rest = [], memoryview(raw)[match.start():]
-        while True:
-            stream = zlib.decompressobj(zlib.MAX_WBITS | 32)
-            try:
-                parts.append(stream.decompress(rest))
-            except zlib.error:
-                break
-            rest = stream.unused_data
-            if not rest.startswith(b"\x1f\x8b\x08"):
-                break
-        if any(parts):
-            span = len(_text(raw[:match.start()])), min(len(_text(raw[:len(raw) - len(rest)])), len(text))
-            yield _text(b"".join(parts)), lambda start, end, span=span: span
+        end = None
+        for piece, at in _unpacked(raw, match.start()):
+            end = at if piece else end
+        if end is None:
+            continue
+        span = len(_text(raw[:match.start()])), min(len(_text(raw[:end])), len(text))
+        window, fresh = bytearray(), 0
+        for piece, _ in _unpacked(raw, match.start()):
+            window += piece
+            fresh += len(piece)
+            if len(window) >= WINDOW:
+                yield _text(window), lambda start, end, span=span: span
+                del window[:-OVERLAP]
+                fresh = 0
+        if fresh:
+            yield _text(window), lambda start, end, span=span: span
 
 
 def layers(text: str) -> Iterator[tuple[str, Mapping]]:
@@ -167,26 +203,50 @@ def layers(text: str) -> Iterator[tuple[str, Mapping]]:
         yield from _decompressed(text)
 
 
+def _name(layer: str) -> bytes:
+    return sha256(_raw(layer)).digest()
+
+
+def _walk(text: str, inside: dict[bytes, set[Span]]) -> tuple[set[Span], dict[bytes, set[Span]]]:
+    """The secrets of a text and of all layers inside it, and those of each layer that holds itself.
+
+    `inside` has what is known of such layers. Only the layers on the way to the current one are in memory.
+    """
+    top = _name(text)
+    found, cycles = {top: set(scan(text))}, set()
+    way = [(top, layers(text), None)]
+    while True:
+        outer, inner, origin = way[-1]
+        if step := next(inner, None):
+            layer, place = step
+            name = _name(layer)
+            if name not in found:
+                found[name] = set(scan(layer))
+                way.append((name, layers(layer), place))
+                continue
+            if any(name == other for other, _, _ in way):
+                cycles.add(name)
+                spans = inside.get(name, ())
+            else:
+                spans = found[name]
+        else:
+            way.pop()
+            if not way:
+                return found[top], {name: found[name] for name in cycles}
+            outer, spans, place = way[-1][0], found[outer], origin
+        for start, kind, end in spans:
+            begin, stop = place(start, end)
+            found[outer].add((begin, kind, stop))
+
+
 def scan_layers(text: str) -> list[Span]:
     """The secrets of a text and of all layers inside it, as spans of the text."""
-    places, work = {text: []}, [text]
-    while work:
-        outer = work.pop()
-        for inner, origin in layers(outer):
-            if inner not in places:
-                places[inner] = []
-                work.append(inner)
-            places[inner].append((outer, origin))
-    found = {(layer, span) for layer in places for span in scan(layer)}
-    back = list(found)
-    while back:
-        layer, (start, kind, end) = back.pop()
-        for outer, origin in places[layer]:
-            begin, stop = origin(start, end)
-            if (place := (outer, (begin, kind, stop))) not in found:
-                found.add(place)
-                back.append(place)
-    return sorted(span for layer, span in found if layer == text)
+    inside: dict[bytes, set[Span]] = {}
+    while True:
+        found, cycles = _walk(text, inside)
+        if all(spans == inside.get(name, set()) for name, spans in cycles.items()):
+            return sorted(found)
+        inside = {name: set(spans) for name, spans in cycles.items()}
 
 
 def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
