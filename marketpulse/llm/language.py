@@ -97,24 +97,32 @@ def fit(labelled: DataFrame) -> dict:
     """Centroids of all languages in `labelled`, which has the columns text and lang.
 
     IDF weights come from all its rows. Centroids are fitted to at most
-    FITTED_TEXTS texts of each language or so, picked by their hash.
+    FITTED_TEXTS different texts of each language or so, picked by their hash, and
+    only the vectors of these meet in one task. Copies change neither the number of
+    texts nor their choice.
     """
     ship_package(labelled.sparkSession)
     idf = inverse_frequencies(labelled.select("text"))
-    totals = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    totals = dict(labelled.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text"))).collect())
     if not totals:
         return {"idf": idf, "langs": [], "centers": np.zeros((0, DIMENSIONS), np.float32), "least": np.zeros(0)}
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
     share = F.create_map(*[F.lit(x) for lang, n in totals.items() for x in (lang, 1e6 * FITTED_TEXTS / n)])
-    sample = labelled.filter(draw < F.element_at(share, F.col("lang"))).distinct()
+    sample = labelled.select("lang", "text").filter(draw < F.element_at(share, F.col("lang"))).distinct()
+
+    def points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, counts in row_blocks(batch.column(1)):
+                own = [point.tobytes() for point in vectors(counts, idf).astype("<f4")]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(first, len(own)), pa.array(own, pa.binary())], ["lang", "point"])
 
     def cluster_language(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        texts = pa.array(rows["text"], pa.string())
-        points = np.concatenate([vectors(counts, idf) for _, counts in row_blocks(texts)])
-        centers, least = cluster(points)
+        # In a fixed order, as a repeated task has to give the same centroids.
+        centers, least = cluster(np.frombuffer(b"".join(sorted(rows["point"])), "<f4").reshape(-1, DIMENSIONS))
         return pd.DataFrame({"lang": key[0], "center": list(centers), "least": least})
 
-    rows = sample.groupBy("lang").applyInPandas(
+    rows = sample.mapInArrow(points, "lang string, point binary").groupBy("lang").applyInPandas(
         cluster_language, "lang string, center array<float>, least double").orderBy("lang").collect()
     return {
         "idf": idf, "langs": [r["lang"] for r in rows], "least": np.array([r["least"] for r in rows]),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from marketpulse.llm import language
 from marketpulse.llm.documents import read_documents
 from marketpulse.llm.language import document_languages, fit, identify
 from tests.llm.corpus import documents, odd_texts, with_odd_columns
@@ -29,3 +30,14 @@ def test_nothing_learned_and_no_rows(spark):
     model = fit(spark.createDataFrame([], "text string, lang string"))
     assert [r.lang_pred for r in identify(documents(spark, ["some text"]), model).collect()] == ["und"]
     assert identify(documents(spark, []), model).count() == 0
+
+
+def test_copies_leave_a_language_its_texts(spark, monkeypatch):
+    """A language of two texts, one of them a thousand times, is learned like any other."""
+    monkeypatch.setattr(language, "FITTED_TEXTS", 20)
+    rows = [("der Hund lief durch den Wald nach Hause", "de")] * 1000 + [("die Katze schlief unter dem Tisch", "de")]
+    rows += [(f"the cat sat on the mat and looked at {i} birds", "en") for i in range(100)]
+    model = fit(spark.createDataFrame(rows, "text string, lang string"))
+    assert model["langs"] == ["de", "en"]
+    found = identify(documents(spark, ["ein Hund schlief im Wald", "the birds sat there"]), model).collect()
+    assert [r.lang_pred for r in sorted(found)] == ["de", "en"]
