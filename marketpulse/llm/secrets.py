@@ -50,8 +50,10 @@ _URL = re.compile(f"(?:%{_PERCENT_AGAIN}*[0-9A-Fa-f]{{2}})+")
 _BACKSLASH = re.compile(rf"""(?:\\{_BACKSLASH_AGAIN}*{_CODE}|\\[abfnrtv"'/\\])+""")
 _ESCAPE = re.compile(r"\\(?:u(....)|x(..)|(.))")
 _CONTROL = dict(zip("abfnrtv", "\a\b\f\n\r\t\v"))
-#: A base64 run, also over several lines, and its parts without line breaks.
-_BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-](?:[ \t\r]*\n[ \t]*(?=[A-Za-z0-9+/_-]))?+){20,}+={0,2}")
+#: A base64 run, also over several lines, and its parts without line breaks. Short words inside a line are passed over at once.
+_BASE64 = re.compile(
+    r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_-]{20}|[A-Za-z0-9+/_-]++[ \t\r]*\n)"
+    r"(?:[A-Za-z0-9+/_-](?:[ \t\r]*\n[ \t]*(?=[A-Za-z0-9+/_-]))?+){20,}+={0,2}")
 _LINE = re.compile("[A-Za-z0-9+/_-]+=*")
 _URL_SAFE = str.maketrans("-_", "+/")
 #: How gzip and zlib data start, as bytes and in a layer.
