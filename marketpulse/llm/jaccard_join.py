@@ -235,6 +235,15 @@ def _grouped(chunks: DataFrame, id_type: str) -> DataFrame:
         roots, F.col("set_id") == F.col("node"), "left").withColumn("_root", F.coalesce("root", "set_id"))
 
 
+def _least_of_groups(rows: DataFrame, column: str) -> DataFrame:
+    """`_root` and `_least`, the smallest value of `column` in each group, stored.
+
+    Of a stored table Spark knows the size: it sends a small one to all tasks, and for a large one it can split
+    the rows of a group that holds a large part of all documents over several tasks.
+    """
+    return staged(rows.groupBy("_root").agg(F.min(column).alias("_least")), "least_of_groups")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id for every row of `docs` (doc_id, text).
 
@@ -244,7 +253,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     joined = _grouped(pack(docs.select("doc_id", "text"), "joined_texts"), docs.schema["doc_id"].dataType.simpleString())
-    least = joined.filter("n > 0").groupBy("_root").agg(F.min("doc_id").alias("_least"))
+    least = _least_of_groups(joined.filter("n > 0"), "doc_id")
     return joined.join(least, "_root", "left").select(
         "doc_id", F.col("n").alias("n_shingles"),
         F.when(F.col("n") > 0, F.col("_least")).otherwise(F.col("doc_id")).alias("component_id"))
@@ -266,7 +275,7 @@ def one_of_each(docs: DataFrame) -> DataFrame:
     row = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "chunk", "place")
     joined = _grouped(chunks, docs.schema["doc_id"].dataType.simpleString()).filter("n > 0").select(
         "_root", "chunk", "place", row.alias("row"))
-    least = joined.groupBy("_root").agg(F.min("row").alias("_least"))
+    least = _least_of_groups(joined, "row")
     others = joined.join(least, "_root").filter("row <> _least").select("chunk", "place")
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
